@@ -1 +1,466 @@
-REFERENCE_SQL = {}
+"""Reference SQL (DuckDB dialect) stating what the store and raw-table queries return.
+
+These are independent restatements used to check the Spark jobs: each reads
+the tables as views named after them.  ``HEAD`` below is the message head
+(lower-cased, cut at the two characters backslash + n).
+"""
+
+_HEAD = "split_part(lower(message), chr(92) || 'n', 1)"
+_SUBJECT = "split_part(lower(message), chr(10), 1)"
+_REPORT = f"coalesce(contains({_HEAD}, 'fi') OR contains({_HEAD}, 'close') OR contains({_HEAD}, 'revert'), false)"
+_EXPORT = f"coalesce(contains({_HEAD}, 'fix') OR contains({_HEAD}, 'close') OR contains({_HEAD}, 'revert'), false)"
+_STOP = (
+    "'a','and','be','by','for','from','have','i','in','is','of','on','remove','stories','t','that','the','this','to','user'"
+)
+# committed_at (RFC 3339, 'Z' or +hh:mm / -hh:mm) to a UTC timestamp.
+_UTC = (
+    "(CAST(replace(substr(committed_at, 1, 19), 'T', ' ') AS TIMESTAMP) - "
+    "(CASE WHEN upper(right(committed_at, 1)) = 'Z' THEN 0 ELSE "
+    "(CASE WHEN substr(right(committed_at, 6), 1, 1) = '-' THEN -1 ELSE 1 END) * "
+    "(CAST(substr(right(committed_at, 6), 2, 2) AS INTEGER) * 3600 + CAST(right(committed_at, 2) AS INTEGER) * 60) END) "
+    "* INTERVAL 1 SECOND)"
+)
+
+_FILE_FLAGS = f"""
+flags AS (
+  SELECT repo, hash, bool_or({_REPORT}) AS report_fix, bool_or({_EXPORT}) AS export_fix
+  FROM commits GROUP BY repo, hash),
+files AS (SELECT DISTINCT repo, commit_hash AS hash, name AS filename FROM file_paths),
+joined AS (SELECT f.repo, f.hash, f.filename, g.report_fix, g.export_fix
+           FROM files f JOIN flags g ON f.repo = g.repo AND f.hash = g.hash)
+"""
+
+BUGSPOTS_SQL = f"""
+WITH {_FILE_FLAGS},
+counts AS (
+  SELECT repo, filename, count(*) FILTER (WHERE report_fix) AS fixes_count, count(*) AS all_count
+  FROM joined GROUP BY repo, filename)
+SELECT repo, filename, fixes_count, all_count,
+       CAST(fixes_count / all_count AS FLOAT) AS bug_spot_likelihood
+FROM (SELECT *, row_number() OVER (PARTITION BY repo ORDER BY fixes_count DESC, filename) AS rn
+      FROM counts WHERE fixes_count >= 1)
+WHERE rn <= 10
+"""
+
+BUGSPOTS_ALL_FILES_SQL = f"""
+WITH {_FILE_FLAGS},
+counts AS (
+  SELECT repo, filename, count(*) FILTER (WHERE report_fix) AS fixes_count, count(*) AS all_count
+  FROM joined GROUP BY repo, filename)
+SELECT repo, filename, fixes_count, all_count,
+       CAST(fixes_count / all_count AS FLOAT) AS bug_spot_likelihood,
+       CAST(row_number() OVER (PARTITION BY repo ORDER BY fixes_count DESC, filename) AS INTEGER) AS rank
+FROM counts WHERE fixes_count >= 1
+"""
+
+FILE_COMMIT_COUNTS_SQL = f"""
+WITH {_FILE_FLAGS},
+counts AS (
+  SELECT repo, filename, count(*) AS all_count,
+         count(*) FILTER (WHERE report_fix) AS report_fixes,
+         count(*) FILTER (WHERE export_fix) AS export_fixes
+  FROM joined GROUP BY repo, filename)
+SELECT repo, filename, all_count, report_fixes, export_fixes,
+       CAST(report_fixes / all_count AS FLOAT) AS report_score,
+       CASE WHEN export_fixes > 0 THEN CAST(export_fixes / all_count AS FLOAT) END AS export_score
+FROM counts
+"""
+
+EXPORT_ROWS_SQL = f"""
+WITH {_FILE_FLAGS},
+scores AS (
+  SELECT repo, filename,
+         CASE WHEN count(*) FILTER (WHERE export_fix) > 0
+              THEN CAST(count(*) FILTER (WHERE export_fix) / count(*) AS FLOAT) END AS bug_spot_likelihood
+  FROM joined GROUP BY repo, filename),
+rows AS (
+  SELECT DISTINCT f.repo, f.filename, c.message, c.author_email, c.hash, s.bug_spot_likelihood, c.commit_timestamp
+  FROM files f JOIN commits c ON f.repo = c.repo AND f.hash = c.hash
+  JOIN scores s ON s.repo = f.repo AND s.filename = f.filename)
+SELECT repo,
+       row_number() OVER (PARTITION BY repo ORDER BY filename, commit_timestamp DESC, hash) AS position,
+       filename, message, author_email, hash, bug_spot_likelihood, commit_timestamp
+FROM rows
+"""
+
+FIX_COMMIT_FILES_SQL = f"""
+WITH {_FILE_FLAGS}
+SELECT repo, hash, filename FROM joined WHERE report_fix
+"""
+
+COMMIT_FIX_FLAGS_SQL = f"""
+SELECT repo, hash, any_value({_HEAD}) AS head, bool_or({_REPORT}) AS report_fix, bool_or({_EXPORT}) AS export_fix
+FROM commits GROUP BY repo, hash
+"""
+
+_WORDS = f"""
+words AS (
+  SELECT repo, hash, unnest(regexp_extract_all({{text}}, '[a-z]+')) AS word
+  FROM commits WHERE message IS NOT NULL)
+"""
+
+WORD_FREQUENCY_SQL = f"""
+WITH {_WORDS.format(text=_HEAD)}
+SELECT repo, word, count(*) AS frequency FROM words WHERE word <> '' GROUP BY repo, word
+"""
+
+MESSAGE_WORDS_SQL = f"""
+SELECT repo, hash, CAST(position AS INTEGER) AS position, word FROM (
+  SELECT repo, hash, unnest(regexp_extract_all({_HEAD}, '[a-z]+')) AS word,
+         unnest(generate_series(1, len(regexp_extract_all({_HEAD}, '[a-z]+')))) AS position
+  FROM commits WHERE message IS NOT NULL)
+"""
+
+_TOP_TAGS = """
+WITH {words}
+SELECT repo, word, frequency FROM (
+  SELECT repo, word, frequency,
+         row_number() OVER (PARTITION BY repo ORDER BY frequency DESC, word) AS rn
+  FROM (SELECT repo, word, count(*) AS frequency FROM words GROUP BY repo, word)
+  WHERE frequency > 10 AND word NOT IN ({stop}))
+WHERE rn <= 10
+"""
+
+TOP_TAGS_SQL = _TOP_TAGS.format(words=_WORDS.format(text=_HEAD), stop=_STOP)
+SUBJECT_TAGS_SQL = _TOP_TAGS.format(words=_WORDS.format(text=_SUBJECT), stop=_STOP)
+
+GLOBAL_TOP_TAGS_SQL = f"""
+WITH {_WORDS.format(text=_HEAD)}
+SELECT word, count(*) AS frequency FROM words GROUP BY word
+HAVING count(*) > 10 AND word NOT IN ({_STOP})
+ORDER BY frequency DESC, word LIMIT 10
+"""
+
+COMMIT_COUNT_SQL = """
+SELECT r.repo, coalesce(c.n, 0) AS commit_count
+FROM (SELECT repo FROM repositories UNION SELECT repo FROM commits) r
+LEFT JOIN (SELECT repo, count(DISTINCT hash) AS n FROM commits GROUP BY repo) c ON c.repo = r.repo
+"""
+
+FILES_PER_COMMIT_SQL = """
+SELECT c.repo, c.hash, count(DISTINCT f.name) AS file_count
+FROM (SELECT DISTINCT repo, hash FROM commits) c
+LEFT JOIN file_paths f ON f.repo = c.repo AND f.commit_hash = c.hash
+GROUP BY c.repo, c.hash
+"""
+
+DISTINCT_COLLABORATORS_SQL = """
+SELECT repo, name, email, count(*) AS appearances FROM collaborators GROUP BY repo, name, email
+"""
+
+AUTHOR_COMMIT_COUNTS_SQL = f"""
+WITH flags AS (SELECT repo, hash, bool_or({_REPORT}) AS r, bool_or({_EXPORT}) AS e FROM commits GROUP BY repo, hash),
+pairs AS (SELECT DISTINCT repo, author_email, hash FROM commits)
+SELECT p.repo, p.author_email, count(*) AS commits,
+       count(*) FILTER (WHERE f.r) AS report_fixes, count(*) FILTER (WHERE f.e) AS export_fixes
+FROM pairs p JOIN flags f ON f.repo = p.repo AND f.hash = p.hash
+GROUP BY p.repo, p.author_email
+"""
+
+MONTHLY_FIX_RATE_SQL = f"""
+WITH flags AS (SELECT repo, hash, bool_or({_EXPORT}) AS e FROM commits GROUP BY repo, hash),
+months AS (SELECT DISTINCT repo, hash, CAST(date_trunc('month', commit_timestamp) AS DATE) AS month
+           FROM commits WHERE commit_timestamp IS NOT NULL)
+SELECT m.repo, m.month, count(*) AS commits, count(*) FILTER (WHERE f.e) AS export_fixes,
+       CAST(count(*) FILTER (WHERE f.e) AS DOUBLE) / count(*) AS fix_share
+FROM months m JOIN flags f ON f.repo = m.repo AND f.hash = m.hash
+GROUP BY m.repo, m.month
+"""
+
+REPOSITORY_SUMMARY_SQL = f"""
+WITH c AS (
+  SELECT repo, count(DISTINCT hash) AS commits,
+         count(DISTINCT hash) FILTER (WHERE {_EXPORT}) AS any_fix_rows,
+         min(commit_timestamp) AS first_commit, max(commit_timestamp) AS last_commit
+  FROM commits GROUP BY repo),
+fx AS (SELECT repo, count(*) FILTER (WHERE e) AS export_fix_commits
+       FROM (SELECT repo, hash, bool_or({_EXPORT}) AS e FROM commits GROUP BY repo, hash) GROUP BY repo),
+f AS (SELECT repo, count(DISTINCT name) AS files FROM file_paths GROUP BY repo),
+p AS (SELECT repo, count(*) AS people FROM (SELECT DISTINCT repo, name, email FROM collaborators
+      WHERE name IS NOT NULL AND email IS NOT NULL) GROUP BY repo)
+SELECT c.repo, c.commits, coalesce(f.files, 0) AS files, fx.export_fix_commits,
+       coalesce(p.people, 0) AS people, c.first_commit, c.last_commit
+FROM c JOIN fx ON fx.repo = c.repo LEFT JOIN f ON f.repo = c.repo LEFT JOIN p ON p.repo = c.repo
+"""
+
+_ORPHANS = """
+orphans AS (SELECT f.* FROM file_paths f
+            WHERE NOT EXISTS (SELECT 1 FROM commits c WHERE c.repo = f.repo AND c.hash = f.commit_hash))
+"""
+
+INCOMPLETE_LOADS_SQL = f"""
+WITH {_ORPHANS}
+SELECT o.repo, count(*) AS orphan_file_rows, count(DISTINCT o.commit_hash) AS orphan_commits,
+       coalesce(max(s.n), 0) AS stored_commits
+FROM orphans o LEFT JOIN (SELECT repo, count(DISTINCT hash) AS n FROM commits GROUP BY repo) s ON s.repo = o.repo
+GROUP BY o.repo
+"""
+
+PENDING_REPOSITORIES_SQL = f"""
+WITH {_ORPHANS}
+SELECT repo, CASE WHEN repo NOT IN (SELECT repo FROM commits) THEN 'empty' ELSE 'incomplete' END AS reason
+FROM repositories
+WHERE repo NOT IN (SELECT repo FROM commits) OR repo IN (SELECT repo FROM orphans)
+"""
+
+STORE_VALIDATION_SQL = """
+WITH repos AS (SELECT repo FROM commits UNION SELECT repo FROM file_paths UNION SELECT repo FROM collaborators),
+c AS (SELECT repo, count(*) AS commit_rows, count(DISTINCT hash) AS distinct_commits FROM commits GROUP BY repo),
+f AS (SELECT repo, sum(n - 1) AS repeated_file_rows
+      FROM (SELECT repo, commit_hash, name, count(*) AS n FROM file_paths GROUP BY ALL) GROUP BY repo),
+nf AS (SELECT repo, count(*) AS commits_without_files FROM (SELECT DISTINCT repo, hash FROM commits) c
+       WHERE NOT EXISTS (SELECT 1 FROM file_paths f WHERE f.repo = c.repo AND f.commit_hash = c.hash) GROUP BY repo),
+p AS (SELECT repo, count(*) AS collaborator_rows FROM collaborators GROUP BY repo)
+SELECT r.repo, coalesce(commit_rows, 0) AS commit_rows, coalesce(distinct_commits, 0) AS distinct_commits,
+       CAST(coalesce(repeated_file_rows, 0) AS BIGINT) AS repeated_file_rows,
+       coalesce(commits_without_files, 0) AS commits_without_files, coalesce(collaborator_rows, 0) AS collaborator_rows
+FROM repos r LEFT JOIN c USING (repo) LEFT JOIN f USING (repo) LEFT JOIN nf USING (repo) LEFT JOIN p USING (repo)
+"""
+
+_HEADS = """
+heads AS (
+  SELECT repo, ref, hash FROM (
+    SELECT r.repo, g.ref, g.hash,
+           row_number() OVER (PARTITION BY r.repo ORDER BY
+             CASE WHEN g.ref = 'refs/heads/' || coalesce(r.branch, 'main') THEN 0 ELSE 1 END) AS rn
+    FROM repositories r JOIN git_refs g ON g.repo = r.repo
+     AND g.ref IN ('refs/heads/' || coalesce(r.branch, 'main'), 'refs/heads/master'))
+  WHERE rn = 1)
+"""
+
+BRANCH_HEADS_SQL = f"WITH {_HEADS} SELECT repo, ref, hash FROM heads"
+
+UNRESOLVED_REPOSITORIES_SQL = f"""
+WITH {_HEADS}
+SELECT r.repo, coalesce(r.branch, 'main') AS wanted,
+       (SELECT count(*) FROM git_refs g WHERE g.repo = r.repo) AS other_refs
+FROM repositories r WHERE r.repo NOT IN (SELECT repo FROM heads)
+"""
+
+_REACH = f"""
+{_HEADS},
+edges AS (SELECT DISTINCT repo, hash, parent_hash FROM commit_parents),
+walk AS (
+  SELECT repo, hash, 0 AS depth FROM heads
+  UNION
+  SELECT e.repo, e.parent_hash, w.depth + 1 FROM walk w JOIN edges e ON e.repo = w.repo AND e.hash = w.hash
+  WHERE w.depth < 100000),
+reach AS (
+  SELECT repo, hash, CAST(min(depth) AS INTEGER) AS depth FROM walk
+  WHERE (repo, hash) IN (SELECT repo, hash FROM commit_log) GROUP BY repo, hash)
+"""
+
+COMMIT_RECORDS_SQL = f"""
+SELECT repo, hash, any_value(author_email) AS author_email, any_value(committer_email) AS committer_email,
+       any_value(mergeTag) AS mergeTag, any_value(message) AS message, any_value({_UTC}) AS commit_timestamp
+FROM commit_log GROUP BY repo, hash
+"""
+
+COLLABORATOR_ROWS_SQL = """
+WITH c AS (SELECT DISTINCT ON (repo, hash) * FROM commit_log)
+SELECT repo, hash, 'author' AS role, author_name AS name, author_email AS email FROM c
+UNION ALL
+SELECT repo, hash, 'committer' AS role, committer_name AS name, committer_email AS email FROM c
+"""
+
+MISSING_PARENTS_SQL = """
+SELECT DISTINCT p.repo, p.hash, p.parent_hash, p.parent_index,
+       EXISTS (SELECT 1 FROM commit_log c WHERE c.repo = p.repo AND c.hash = p.hash) AS child_known
+FROM commit_parents p
+WHERE NOT EXISTS (SELECT 1 FROM commit_log c WHERE c.repo = p.repo AND c.hash = p.parent_hash)
+"""
+
+DANGLING_REFS_SQL = """
+SELECT DISTINCT repo, ref, hash FROM git_refs g
+WHERE NOT EXISTS (SELECT 1 FROM commit_log c WHERE c.repo = g.repo AND c.hash = g.hash)
+"""
+
+CLOCK_SKEW_COMMITS_SQL = f"""
+WITH t AS (SELECT repo, hash, epoch(any_value({_UTC})) AS ts FROM commit_log GROUP BY repo, hash),
+e AS (SELECT DISTINCT repo, hash, parent_hash FROM commit_parents)
+SELECT e.repo, e.hash, e.parent_hash, CAST(p.ts - c.ts AS BIGINT) AS skew_seconds
+FROM e JOIN t c ON c.repo = e.repo AND c.hash = e.hash JOIN t p ON p.repo = e.repo AND p.hash = e.parent_hash
+WHERE c.ts < p.ts
+"""
+
+MISSING_TREES_SQL = """
+WITH refs AS (
+  SELECT repo, tree_hash, bool_or(c) AS c, bool_or(t) AS t FROM (
+    SELECT repo, tree_hash, true AS c, false AS t FROM commit_log
+    UNION ALL
+    SELECT repo, object_hash, false, true FROM tree_entries WHERE kind = 'tree') GROUP BY repo, tree_hash)
+SELECT repo, tree_hash, CASE WHEN c AND t THEN 'both' WHEN c THEN 'commit' ELSE 'tree' END AS referenced_by
+FROM refs r WHERE NOT EXISTS (SELECT 1 FROM tree_entries e WHERE e.repo = r.repo AND e.tree_hash = r.tree_hash)
+"""
+
+COMMIT_LOG_VALIDATION_SQL = """
+WITH x AS (SELECT repo, count(*) AS rows, count(DISTINCT hash) AS distinct_commits,
+             count(*) FILTER (WHERE NOT regexp_full_match(coalesce(hash, ''), '[0-9a-f]{40}')
+                  OR NOT regexp_full_match(coalesce(committed_at, ''),
+                         '\\d{4}-\\d{2}-\\d{2}[Tt]\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?([Zz]|[+-]\\d{2}:\\d{2})')
+                  OR tree_hash IS NULL) AS invalid_rows
+      FROM commit_log GROUP BY repo),
+d AS (SELECT repo, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM commit_log) GROUP BY repo)
+SELECT x.repo, x.rows, x.distinct_commits, x.rows - d.distinct_rows AS repeated_rows, x.invalid_rows
+FROM x JOIN d USING (repo)
+"""
+
+REACHABLE_COMMITS_SQL = f"WITH RECURSIVE {_REACH.strip()} SELECT repo, hash, depth FROM reach"
+
+RECENT_COMMITS_SQL = f"""
+WITH RECURSIVE {_REACH.strip()},
+t AS (SELECT repo, hash, any_value({_UTC}) AS commit_timestamp FROM commit_log GROUP BY repo, hash)
+SELECT repo, hash, commit_timestamp, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT r.repo, r.hash, t.commit_timestamp,
+         row_number() OVER (PARTITION BY r.repo ORDER BY t.commit_timestamp DESC, r.hash) AS rank
+  FROM reach r JOIN t ON t.repo = r.repo AND t.hash = r.hash)
+WHERE rank <= 1000
+"""
+
+_SNAPSHOT = """
+commits0 AS (SELECT DISTINCT repo, hash, tree_hash FROM commit_log),
+flat AS (
+  SELECT repo, tree_hash AS root, tree_hash AS cur, '' AS prefix FROM (SELECT DISTINCT repo, tree_hash FROM commits0)
+  UNION ALL
+  SELECT f.repo, f.root, e.object_hash, f.prefix || e.entry_name || '/'
+  FROM flat f JOIN tree_entries e ON e.repo = f.repo AND e.tree_hash = f.cur AND e.kind = 'tree'),
+files AS (
+  SELECT f.repo, f.root, f.prefix || e.entry_name AS name, e.object_hash
+  FROM flat f JOIN tree_entries e ON e.repo = f.repo AND e.tree_hash = f.cur AND e.kind = 'blob'),
+snapshot AS (
+  SELECT c.repo, c.hash AS commit_hash, s.name, s.object_hash
+  FROM commits0 c JOIN files s ON s.repo = c.repo AND s.root = c.tree_hash)
+"""
+
+FILE_SNAPSHOT_SQL = f"WITH RECURSIVE {_SNAPSHOT.strip()} SELECT DISTINCT repo, commit_hash, name FROM snapshot"
+
+_CHANGED = f"""
+{_SNAPSHOT.strip()},
+parents0 AS (SELECT DISTINCT repo, hash, parent_index, parent_hash FROM commit_parents),
+single AS (
+  SELECT c.repo, c.hash,
+         (SELECT p.parent_hash FROM parents0 p WHERE p.repo = c.repo AND p.hash = c.hash AND p.parent_index = 0
+          AND p.parent_hash IN (SELECT hash FROM commit_log l WHERE l.repo = c.repo) LIMIT 1) AS p0
+  FROM commits0 c
+  WHERE (SELECT count(*) FROM parents0 p WHERE p.repo = c.repo AND p.hash = c.hash) <= 1),
+new_side AS (SELECT s.repo, s.commit_hash, s.name, s.object_hash FROM snapshot s
+             JOIN single c ON c.repo = s.repo AND c.hash = s.commit_hash),
+old_side AS (SELECT c.repo, c.hash AS commit_hash, s.name, s.object_hash FROM single c
+             JOIN snapshot s ON s.repo = c.repo AND s.commit_hash = c.p0),
+changed AS (
+  SELECT coalesce(n.repo, o.repo) AS repo, coalesce(n.commit_hash, o.commit_hash) AS commit_hash,
+         coalesce(n.name, o.name) AS name,
+         CASE WHEN o.name IS NULL THEN 'added' WHEN n.name IS NULL THEN 'deleted' ELSE 'modified' END AS change
+  FROM new_side n FULL OUTER JOIN old_side o
+    ON n.repo = o.repo AND n.commit_hash = o.commit_hash AND n.name = o.name
+  WHERE n.name IS NULL OR o.name IS NULL OR n.object_hash <> o.object_hash)
+"""
+
+CHANGED_FILES_SQL = f"WITH RECURSIVE {_CHANGED.strip()} SELECT repo, commit_hash, name, change FROM changed"
+
+COMMIT_CHANGE_COUNTS_SQL = f"""
+WITH RECURSIVE {_CHANGED.strip()}
+SELECT s.repo, s.hash,
+       count(*) FILTER (WHERE x.change = 'added') AS added,
+       count(*) FILTER (WHERE x.change = 'modified') AS modified,
+       count(*) FILTER (WHERE x.change = 'deleted') AS deleted
+FROM single s LEFT JOIN changed x ON x.repo = s.repo AND x.commit_hash = s.hash
+GROUP BY s.repo, s.hash
+"""
+
+FILE_CHURN_SQL = f"""
+WITH RECURSIVE {_CHANGED.strip()},
+t AS (SELECT repo, hash, any_value({_UTC}) AS ts FROM commit_log GROUP BY repo, hash)
+SELECT x.repo, x.name AS filename, count(*) AS commits,
+       count(*) FILTER (WHERE change = 'added') AS adds,
+       count(*) FILTER (WHERE change = 'modified') AS modifies,
+       count(*) FILTER (WHERE change = 'deleted') AS deletes,
+       max(t.ts) AS last_changed
+FROM changed x JOIN t ON t.repo = x.repo AND t.hash = x.commit_hash
+GROUP BY x.repo, x.name
+"""
+
+CO_CHANGED_FILES_SQL = f"""
+WITH RECURSIVE {_CHANGED.strip()},
+d AS (SELECT DISTINCT repo, commit_hash, name FROM changed)
+SELECT a.repo, a.name AS file_a, b.name AS file_b, count(*) AS co_commits
+FROM d a JOIN d b ON a.repo = b.repo AND a.commit_hash = b.commit_hash AND a.name < b.name
+GROUP BY a.repo, a.name, b.name HAVING count(*) >= 2
+"""
+
+_WORD_FIX = (
+    f"coalesce(len(list_intersect(regexp_extract_all({_SUBJECT}, '[a-z]+'), "
+    "['fix','fixes','fixed','close','closes','closed','revert','reverts','reverted'])) > 0, false)"
+)
+
+BUGSPOTS_CHANGED_FILES_SQL = f"""
+WITH RECURSIVE {_CHANGED.strip()},
+flags AS (SELECT repo, hash, bool_or({_WORD_FIX}) AS is_fix FROM commit_log GROUP BY repo, hash),
+d AS (SELECT DISTINCT repo, commit_hash, name FROM changed),
+counts AS (
+  SELECT d.repo, d.name AS filename, count(*) FILTER (WHERE f.is_fix) AS fixes_count, count(*) AS all_count
+  FROM d JOIN flags f ON f.repo = d.repo AND f.hash = d.commit_hash GROUP BY d.repo, d.name)
+SELECT repo, filename, fixes_count, all_count, CAST(fixes_count / all_count AS FLOAT) AS bug_spot_likelihood
+FROM (SELECT *, row_number() OVER (PARTITION BY repo ORDER BY fixes_count DESC, filename) AS rn
+      FROM counts WHERE fixes_count >= 1)
+WHERE rn <= 10
+"""
+
+CUSTOM_KEYWORD_BUGSPOTS_SQL = f"""
+WITH flags AS (
+  SELECT repo, hash, bool_or(coalesce(len(list_intersect(regexp_extract_all({_SUBJECT}, '[a-z]+'),
+                                      ['bug','fix','fixes','hotfix'])) > 0, false)) AS is_fix
+  FROM commits GROUP BY repo, hash),
+files AS (SELECT DISTINCT repo, commit_hash AS hash, name AS filename FROM file_paths),
+counts AS (
+  SELECT f.repo, f.filename, count(*) FILTER (WHERE g.is_fix) AS fixes_count, count(*) AS all_count
+  FROM files f JOIN flags g ON f.repo = g.repo AND f.hash = g.hash GROUP BY f.repo, f.filename)
+SELECT repo, filename, fixes_count, all_count, CAST(fixes_count / all_count AS FLOAT) AS bug_spot_likelihood
+FROM (SELECT *, row_number() OVER (PARTITION BY repo ORDER BY fixes_count DESC, filename) AS rn
+      FROM counts WHERE fixes_count >= 1)
+WHERE rn <= 10
+"""
+
+REFERENCE_SQL = {
+    "bugspots": BUGSPOTS_SQL,
+    "bugspots_all_files": BUGSPOTS_ALL_FILES_SQL,
+    "file_commit_counts": FILE_COMMIT_COUNTS_SQL,
+    "streaming_file_scores": FILE_COMMIT_COUNTS_SQL,
+    "export_rows": EXPORT_ROWS_SQL,
+    "fix_commit_files": FIX_COMMIT_FILES_SQL,
+    "commit_fix_flags": COMMIT_FIX_FLAGS_SQL,
+    "word_frequency": WORD_FREQUENCY_SQL,
+    "streaming_word_counts": WORD_FREQUENCY_SQL,
+    "message_words": MESSAGE_WORDS_SQL,
+    "top_tags": TOP_TAGS_SQL,
+    "subject_tags": SUBJECT_TAGS_SQL,
+    "global_top_tags": GLOBAL_TOP_TAGS_SQL,
+    "commit_count": COMMIT_COUNT_SQL,
+    "files_per_commit": FILES_PER_COMMIT_SQL,
+    "distinct_collaborators": DISTINCT_COLLABORATORS_SQL,
+    "author_commit_counts": AUTHOR_COMMIT_COUNTS_SQL,
+    "monthly_fix_rate": MONTHLY_FIX_RATE_SQL,
+    "repository_summary": REPOSITORY_SUMMARY_SQL,
+    "incomplete_loads": INCOMPLETE_LOADS_SQL,
+    "pending_repositories": PENDING_REPOSITORIES_SQL,
+    "store_validation": STORE_VALIDATION_SQL,
+    "branch_heads": BRANCH_HEADS_SQL,
+    "unresolved_repositories": UNRESOLVED_REPOSITORIES_SQL,
+    "commit_records": COMMIT_RECORDS_SQL,
+    "streaming_ingest": COMMIT_RECORDS_SQL,
+    "collaborator_rows": COLLABORATOR_ROWS_SQL,
+    "missing_parents": MISSING_PARENTS_SQL,
+    "dangling_refs": DANGLING_REFS_SQL,
+    "clock_skew_commits": CLOCK_SKEW_COMMITS_SQL,
+    "missing_trees": MISSING_TREES_SQL,
+    "commit_log_validation": COMMIT_LOG_VALIDATION_SQL,
+    "reachable_commits": REACHABLE_COMMITS_SQL,
+    "recent_commits": RECENT_COMMITS_SQL,
+    "file_snapshot": FILE_SNAPSHOT_SQL,
+    "changed_files": CHANGED_FILES_SQL,
+    "commit_change_counts": COMMIT_CHANGE_COUNTS_SQL,
+    "file_churn": FILE_CHURN_SQL,
+    "co_changed_files": CO_CHANGED_FILES_SQL,
+    "bugspots_changed_files": BUGSPOTS_CHANGED_FILES_SQL,
+    "custom_keyword_bugspots": CUSTOM_KEYWORD_BUGSPOTS_SQL,
+}

@@ -19,9 +19,16 @@ from faultline.operators.scoring import file_counts
 
 
 def _stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None) -> DataFrame:
+    """Stream the Parquet files of a table folder (or of a single-file table)."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
+        # A table stored as one file: watch its folder for that file name.
+        return reader.option("pathGlobFilter", jpath.getName()).parquet(jpath.getParent().toString())
     return reader.parquet(path)
 
 
