@@ -26,7 +26,18 @@ _CHECKPOINT_EVERY = 4
 
 
 def _entries(tree_entries: DataFrame) -> DataFrame:
-    return tree_entries.select("repo", "tree_hash", "entry_name", "kind", "object_hash")
+    """The entry table hash-partitioned on (repo, tree_hash) and kept for the walk.
+
+    Every level joins on exactly that key, so the large side is shuffled once
+    per walk and each level only moves the (small) frontier.
+    """
+    spark = tree_entries.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        tree_entries.select("repo", "tree_hash", "entry_name", "kind", "object_hash")
+        .repartition(n, "repo", "tree_hash")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
 
 
 def _side(frontier: DataFrame, entries: DataFrame, tree_col: str, tag: str) -> DataFrame:
@@ -40,39 +51,53 @@ def _side(frontier: DataFrame, entries: DataFrame, tree_col: str, tag: str) -> D
     return frontier.join(e, ["repo", tree_col]).drop(tree_col)
 
 
-def walk_trees(roots: DataFrame, tree_entries: DataFrame) -> DataFrame:
+def _next_frontier(frontier: DataFrame, level: int) -> DataFrame:
+    if level % _CHECKPOINT_EVERY == 0:
+        return frontier.checkpoint(eager=False)
+    return frontier.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def walk_trees(roots: DataFrame, tree_entries: DataFrame, diff: bool = True, materialize: bool = True) -> DataFrame:
     """Changes between tree pairs.
 
     ``roots``: (repo, root_key, new_tree, old_tree); either tree may be NULL (a
     NULL old tree lists every file of the new one as added).  Returns
     (repo, root_key, name, change, object_hash) with change 'added', 'deleted'
     or 'modified' for blobs (files and symlinks); submodules never appear.
+    With ``diff=False`` old trees are ignored and every file is 'added' (a
+    snapshot), which skips the old-side join.  With ``materialize`` the result
+    is checkpointed and the per-level caches released (worth it when the
+    result is read more than once); otherwise it stays lazy over cached levels.
     """
     spark = roots.sparkSession
     checkpoint_root(spark)
     entries = _entries(tree_entries)
-    frontier = roots.select(
-        "repo", "root_key", F.lit("").alias("prefix"), "new_tree", "old_tree"
-    ).where(~F.col("new_tree").eqNullSafe(F.col("old_tree")))
+    frontier = roots.select("repo", "root_key", F.lit("").alias("prefix"), "new_tree", "old_tree")
+    if not diff:
+        frontier = frontier.withColumn("old_tree", F.lit(None).cast("string"))
+    frontier = frontier.where(~F.col("new_tree").eqNullSafe(F.col("old_tree")))
     outputs = []
-    persisted = []
+    cached = [entries]
     level = 0
     while True:
         level += 1
-        if level % _CHECKPOINT_EVERY == 0:
-            frontier = frontier.checkpoint(eager=True)
-        else:
-            frontier = frontier.persist(StorageLevel.MEMORY_AND_DISK)
-            persisted.append(frontier)
+        frontier = _next_frontier(frontier, level)
+        cached.append(frontier)
         if frontier.isEmpty():
             break
-        keys = ["repo", "root_key", "prefix", "entry_name"]
         new_side = _side(frontier.drop("old_tree"), entries, "new_tree", "n")
-        old_side = _side(frontier.drop("new_tree"), entries, "old_tree", "o")
-        both = new_side.join(old_side, keys, "full_outer")
-        both = both.where(~(F.col("n_kind").eqNullSafe(F.col("o_kind")) & F.col("n_obj").eqNullSafe(F.col("o_obj"))))
+        if diff:
+            keys = ["repo", "root_key", "prefix", "entry_name"]
+            old_side = _side(frontier.drop("new_tree"), entries, "old_tree", "o")
+            both = new_side.join(old_side, keys, "full_outer")
+            same = F.col("n_kind").eqNullSafe(F.col("o_kind")) & F.col("n_obj").eqNullSafe(F.col("o_obj"))
+            both = both.where(~same)
+        else:
+            both = new_side.withColumn("o_kind", F.lit(None).cast("string")).withColumn(
+                "o_obj", F.lit(None).cast("string")
+            )
         both = both.withColumn("path", F.concat("prefix", "entry_name")).persist(StorageLevel.MEMORY_AND_DISK)
-        persisted.append(both)
+        cached.append(both)
         n_blob = F.coalesce(F.col("n_kind") == "blob", F.lit(False))
         o_blob = F.coalesce(F.col("o_kind") == "blob", F.lit(False))
         change = (
@@ -94,12 +119,24 @@ def walk_trees(roots: DataFrame, tree_entries: DataFrame) -> DataFrame:
             F.concat("path", F.lit("/")).alias("prefix"),
             new_sub.alias("new_tree"),
             old_sub.alias("old_tree"),
-        ).where((F.col("new_tree").isNotNull() | F.col("old_tree").isNotNull()) & ~F.col("new_tree").eqNullSafe(F.col("old_tree")))
+        ).where(
+            (F.col("new_tree").isNotNull() | F.col("old_tree").isNotNull())
+            & ~F.col("new_tree").eqNullSafe(F.col("old_tree"))
+        )
     if not outputs:
+        for df in cached:
+            df.unpersist()
         return spark.createDataFrame([], "repo string, root_key string, name string, change string, object_hash string")
     out = outputs[0]
     for o in outputs[1:]:
         out = out.unionByName(o)
+    if not materialize:
+        return out
+    # Materialise once: callers read the result several times, and the
+    # per-level caches can then be released.
+    out = out.checkpoint(eager=True)
+    for df in cached:
+        df.unpersist()
     return out
 
 
@@ -113,9 +150,9 @@ def file_snapshot(commit_log: DataFrame, tree_entries: DataFrame, with_object: b
     roots = commits.select("repo", F.col("tree_hash").alias("root_key")).distinct().select(
         "repo", "root_key", F.col("root_key").alias("new_tree"), F.lit(None).cast("string").alias("old_tree")
     )
-    files = walk_trees(roots, tree_entries).select("repo", "root_key", "name", "object_hash")
-    out = commits.join(files, (commits.repo == files.repo) & (commits.tree_hash == files.root_key)).select(
-        commits.repo, "commit_hash", "name", "object_hash"
+    files = walk_trees(roots, tree_entries, diff=False, materialize=False).select("repo", "root_key", "name", "object_hash")
+    out = commits.withColumnRenamed("tree_hash", "root_key").join(files, ["repo", "root_key"]).select(
+        "repo", "commit_hash", "name", "object_hash"
     )
     return out if with_object else out.drop("object_hash")
 
