@@ -75,7 +75,9 @@ def _bugspot_counts(commits: DataFrame, file_paths: DataFrame, fix: Column) -> D
     )
 
 
-BUGSPOT_ORDER = (F.col("fixes_count").desc(), F.col("filename").asc())
+def bugspot_order() -> list:
+    """Report order: most fixes first, then filename (binary)."""
+    return [F.col("fixes_count").desc(), F.col("filename").asc()]
 
 
 def bugspots(
@@ -93,13 +95,13 @@ def bugspots(
     """
     fix = M.fix_predicate("message", keywords, match=match, scope=scope)
     counts = _bugspot_counts(commits, file_paths, fix)
-    return top_per_group(counts, ["repo"], BUGSPOT_ORDER, limit)
+    return top_per_group(counts, ["repo"], bugspot_order(), limit)
 
 
 def bugspots_all_files(commits: DataFrame, file_paths: DataFrame) -> DataFrame:
     """Every file with a report fix, scored as in :func:`bugspots`, with its rank."""
     counts = _bugspot_counts(commits, file_paths, M.report_fix("message"))
-    ranked = position_within(counts, ["repo"], BUGSPOT_ORDER, name="rank")
+    ranked = position_within(counts, ["repo"], bugspot_order(), name="rank")
     return ranked.withColumn("rank", F.col("rank").cast("int")).select(
         "repo", "filename", "fixes_count", "all_count", "bug_spot_likelihood", "rank"
     )
@@ -237,4 +239,4 @@ def bugspots_changed_files(
     scored = counts.where(F.col("fixes_count") >= 1).select(
         "repo", "filename", "fixes_count", "all_count", ratio("fixes_count", "all_count").alias("bug_spot_likelihood")
     )
-    return top_per_group(scored, ["repo"], BUGSPOT_ORDER, limit)
+    return top_per_group(scored, ["repo"], bugspot_order(), limit)
