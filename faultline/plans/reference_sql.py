@@ -406,6 +406,23 @@ FROM (SELECT *, row_number() OVER (PARTITION BY repo ORDER BY fixes_count DESC,
 WHERE rn <= 10
 """
 
+EXPORT_ROWS_CHANGED_FILES_SQL = f"""
+WITH RECURSIVE {_CHANGED.strip()},
+c AS (SELECT DISTINCT ON (repo, hash) repo, hash, message, author_email, {_UTC} AS commit_timestamp,
+             {_WORD_FIX} AS is_fix FROM commit_log),
+d AS (SELECT DISTINCT repo, commit_hash AS hash, name AS filename FROM changed),
+scores AS (
+  SELECT d.repo, d.filename,
+         CASE WHEN count(*) FILTER (WHERE c.is_fix) > 0
+              THEN CAST(count(*) FILTER (WHERE c.is_fix) / count(*) AS FLOAT) END AS bug_spot_likelihood
+  FROM d JOIN c ON c.repo = d.repo AND c.hash = d.hash GROUP BY d.repo, d.filename)
+SELECT d.repo,
+       row_number() OVER (PARTITION BY d.repo ORDER BY d.filename, c.commit_timestamp DESC, d.hash) AS position,
+       d.filename, c.message, c.author_email, d.hash, s.bug_spot_likelihood, c.commit_timestamp
+FROM d JOIN c ON c.repo = d.repo AND c.hash = d.hash
+JOIN scores s ON s.repo = d.repo AND s.filename = d.filename
+"""
+
 CUSTOM_KEYWORD_BUGSPOTS_SQL = f"""
 WITH flags AS (
   SELECT repo, hash, bool_or(coalesce(len(list_intersect(regexp_extract_all({_SUBJECT}, '[a-z]+'),
@@ -463,4 +480,5 @@ REFERENCE_SQL = {
     "co_changed_files": CO_CHANGED_FILES_SQL,
     "bugspots_changed_files": BUGSPOTS_CHANGED_FILES_SQL,
     "custom_keyword_bugspots": CUSTOM_KEYWORD_BUGSPOTS_SQL,
+    "export_rows_changed_files": EXPORT_ROWS_CHANGED_FILES_SQL,
 }
