@@ -40,21 +40,41 @@ def _entries(tree_entries: DataFrame) -> DataFrame:
     )
 
 
-def _side(frontier: DataFrame, entries: DataFrame, tree_col: str, tag: str) -> DataFrame:
+def _level(frontier: DataFrame, entries: DataFrame, diff: bool) -> DataFrame:
+    """One directory level: the entries under each frontier row, paired new with old.
+
+    Each side's entries are looked up against the partitioned entry table and
+    the two sides are lined up by entry name with a full outer hash join.
+    Returns (repo, root_key, path, n_kind, n_obj, o_kind, o_obj) for entries
+    that differ between the sides.
+    """
     e = entries.select(
-        "repo",
-        F.col("tree_hash").alias(tree_col),
-        "entry_name",
-        F.col("kind").alias(f"{tag}_kind"),
-        F.col("object_hash").alias(f"{tag}_obj"),
+        "repo", F.col("tree_hash").alias("tree"), "entry_name", "kind", F.col("object_hash").alias("obj")
     )
-    return frontier.join(e, ["repo", tree_col]).drop(tree_col)
+    new = frontier.select("repo", "root_key", "prefix", F.col("new_tree").alias("tree"), F.lit(True).alias("is_new"))
+    if not diff:
+        looked = new.where(F.col("tree").isNotNull()).join(e, ["repo", "tree"])
+        return looked.select(
+            "repo",
+            "root_key",
+            F.concat("prefix", "entry_name").alias("path"),
+            F.col("kind").alias("n_kind"),
+            F.col("obj").alias("n_obj"),
+            F.lit(None).cast("string").alias("o_kind"),
+            F.lit(None).cast("string").alias("o_obj"),
+        )
+    keys = ["repo", "root_key", "prefix", "entry_name"]
 
+    def side(tree_col: str, tag: str) -> DataFrame:
+        looked = frontier.select("repo", "root_key", "prefix", F.col(tree_col).alias("tree")).join(e, ["repo", "tree"])
+        return looked.select(*keys, F.col("kind").alias(f"{tag}_kind"), F.col("obj").alias(f"{tag}_obj"))
 
-def _next_frontier(frontier: DataFrame, level: int) -> DataFrame:
-    if level % _CHECKPOINT_EVERY == 0:
-        return frontier.checkpoint(eager=False)
-    return frontier.persist(StorageLevel.MEMORY_AND_DISK)
+    # A hash join lines the sides up by entry name without sorting either.
+    paired = side("new_tree", "n").hint("shuffle_hash").join(side("old_tree", "o"), keys, "full_outer")
+    same = F.col("n_kind").eqNullSafe(F.col("o_kind")) & F.col("n_obj").eqNullSafe(F.col("o_obj"))
+    return paired.where(~same).select(
+        "repo", "root_key", F.concat("prefix", "entry_name").alias("path"), "n_kind", "n_obj", "o_kind", "o_obj"
+    )
 
 
 def walk_trees(roots: DataFrame, tree_entries: DataFrame, diff: bool = True, materialize: bool = True) -> DataFrame:
@@ -65,9 +85,10 @@ def walk_trees(roots: DataFrame, tree_entries: DataFrame, diff: bool = True, mat
     (repo, root_key, name, change, object_hash) with change 'added', 'deleted'
     or 'modified' for blobs (files and symlinks); submodules never appear.
     With ``diff=False`` old trees are ignored and every file is 'added' (a
-    snapshot), which skips the old-side join.  With ``materialize`` the result
-    is checkpointed and the per-level caches released (worth it when the
-    result is read more than once); otherwise it stays lazy over cached levels.
+    snapshot), which skips the old-side lookup.  With ``materialize`` the
+    result is checkpointed and the per-level caches released (worth it when
+    the result is read more than once); otherwise it stays lazy over cached
+    levels.
     """
     spark = roots.sparkSession
     checkpoint_root(spark)
@@ -79,41 +100,26 @@ def walk_trees(roots: DataFrame, tree_entries: DataFrame, diff: bool = True, mat
     outputs = []
     cached = [entries]
     level = 0
+    n_blob = F.coalesce(F.col("n_kind") == "blob", F.lit(False))
+    o_blob = F.coalesce(F.col("o_kind") == "blob", F.lit(False))
+    change = F.when(n_blob & o_blob, F.lit("modified")).when(n_blob, F.lit("added")).when(o_blob, F.lit("deleted"))
+    obj = F.when(n_blob, F.col("n_obj")).otherwise(F.col("o_obj"))
+    new_sub = F.when(F.col("n_kind") == "tree", F.col("n_obj"))
+    old_sub = F.when(F.col("o_kind") == "tree", F.col("o_obj"))
     while True:
         level += 1
-        frontier = _next_frontier(frontier, level)
-        cached.append(frontier)
-        if frontier.isEmpty():
-            break
-        new_side = _side(frontier.drop("old_tree"), entries, "new_tree", "n")
-        if diff:
-            keys = ["repo", "root_key", "prefix", "entry_name"]
-            old_side = _side(frontier.drop("new_tree"), entries, "old_tree", "o")
-            both = new_side.join(old_side, keys, "full_outer")
-            same = F.col("n_kind").eqNullSafe(F.col("o_kind")) & F.col("n_obj").eqNullSafe(F.col("o_obj"))
-            both = both.where(~same)
+        step = _level(frontier, entries, diff)
+        if level % _CHECKPOINT_EVERY == 0:
+            step = step.checkpoint(eager=True)
         else:
-            both = new_side.withColumn("o_kind", F.lit(None).cast("string")).withColumn(
-                "o_obj", F.lit(None).cast("string")
-            )
-        both = both.withColumn("path", F.concat("prefix", "entry_name")).persist(StorageLevel.MEMORY_AND_DISK)
-        cached.append(both)
-        n_blob = F.coalesce(F.col("n_kind") == "blob", F.lit(False))
-        o_blob = F.coalesce(F.col("o_kind") == "blob", F.lit(False))
-        change = (
-            F.when(n_blob & o_blob, F.lit("modified"))
-            .when(n_blob, F.lit("added"))
-            .when(o_blob, F.lit("deleted"))
-        )
-        obj = F.when(n_blob, F.col("n_obj")).otherwise(F.col("o_obj"))
+            step = step.persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(step)
         outputs.append(
-            both.where(n_blob | o_blob).select(
+            step.where(n_blob | o_blob).select(
                 "repo", "root_key", F.col("path").alias("name"), change.alias("change"), obj.alias("object_hash")
             )
         )
-        new_sub = F.when(F.col("n_kind") == "tree", F.col("n_obj"))
-        old_sub = F.when(F.col("o_kind") == "tree", F.col("o_obj"))
-        frontier = both.select(
+        frontier = step.select(
             "repo",
             "root_key",
             F.concat("path", F.lit("/")).alias("prefix"),
@@ -123,10 +129,8 @@ def walk_trees(roots: DataFrame, tree_entries: DataFrame, diff: bool = True, mat
             (F.col("new_tree").isNotNull() | F.col("old_tree").isNotNull())
             & ~F.col("new_tree").eqNullSafe(F.col("old_tree"))
         )
-    if not outputs:
-        for df in cached:
-            df.unpersist()
-        return spark.createDataFrame([], "repo string, root_key string, name string, change string, object_hash string")
+        if frontier.isEmpty():
+            break
     out = outputs[0]
     for o in outputs[1:]:
         out = out.unionByName(o)
