@@ -438,6 +438,72 @@ FROM (SELECT *, row_number() OVER (PARTITION BY repo ORDER BY fixes_count DESC,
 WHERE rn <= 10
 """
 
+_RECORDS = f"""
+records AS (
+  SELECT repo, hash, any_value(author_email) AS author_email, any_value(committer_email) AS committer_email,
+         any_value(mergeTag) AS mergeTag, any_value(message) AS message, any_value({_UTC}) AS commit_timestamp
+  FROM commit_log GROUP BY repo, hash)
+"""
+
+_LOADED = f"""
+{_REACH.strip()},
+{_ORPHANS.strip()},
+{_RECORDS.strip()},
+pending AS (SELECT repo FROM repositories
+            WHERE repo NOT IN (SELECT repo FROM commits) OR repo IN (SELECT repo FROM orphans)),
+kept AS (
+  SELECT repo, hash FROM (
+    SELECT r.repo, r.hash, row_number() OVER (PARTITION BY r.repo ORDER BY c.commit_timestamp DESC, r.hash) AS rn
+    FROM reach r JOIN records c ON c.repo = r.repo AND c.hash = r.hash
+    WHERE r.repo IN (SELECT repo FROM pending))
+  WHERE rn <= 1000),
+new_commits AS (SELECT c.* FROM records c JOIN kept k ON k.repo = c.repo AND k.hash = c.hash)
+"""
+
+INGEST_HISTORY_SQL = f"WITH RECURSIVE {_LOADED.strip()} SELECT * FROM new_commits"
+
+INCREMENTAL_REFRESH_SQL = f"""
+WITH RECURSIVE {_REACH.strip()},
+{_RECORDS.strip()},
+stored AS (SELECT DISTINCT ON (repo, hash) * FROM commits WHERE repo IN (SELECT repo FROM heads)),
+fresh AS (SELECT c.* FROM records c JOIN reach r ON r.repo = c.repo AND r.hash = c.hash
+          WHERE c.repo IN (SELECT repo FROM stored)
+            AND NOT EXISTS (SELECT 1 FROM stored s WHERE s.repo = c.repo AND s.hash = c.hash)),
+candidates AS (SELECT * FROM stored UNION ALL SELECT * FROM fresh)
+SELECT repo, hash, author_email, committer_email, mergeTag, message, commit_timestamp FROM (
+  SELECT *, row_number() OVER (PARTITION BY repo ORDER BY commit_timestamp DESC, hash) AS rn FROM candidates)
+WHERE rn <= 1000
+"""
+
+HISTORY_STORE_WRITE_SQL = f"""
+WITH {_RECORDS.strip()}
+SELECT * FROM records
+UNION ALL
+SELECT * FROM commits WHERE repo NOT IN (SELECT repo FROM commit_log)
+"""
+
+INGEST_REPORT_EXPORT_SQL = f"""
+WITH RECURSIVE {_LOADED.strip()},
+{_SNAPSHOT.strip()},
+loaded AS (SELECT DISTINCT repo FROM new_commits),
+all_commits AS (
+  SELECT * FROM commits WHERE repo NOT IN (SELECT repo FROM loaded)
+  UNION ALL SELECT * FROM new_commits),
+all_files AS (
+  SELECT repo, commit_hash, name FROM file_paths WHERE repo NOT IN (SELECT repo FROM loaded)
+  UNION ALL
+  SELECT s.repo, s.commit_hash, s.name FROM snapshot s JOIN kept k ON k.repo = s.repo AND k.hash = s.commit_hash),
+flags AS (SELECT repo, hash, bool_or({_REPORT}) AS report_fix FROM all_commits GROUP BY repo, hash),
+joined AS (SELECT DISTINCT f.repo, f.commit_hash AS hash, f.name AS filename, g.report_fix
+           FROM all_files f JOIN flags g ON f.repo = g.repo AND f.commit_hash = g.hash),
+counts AS (SELECT repo, filename, count(*) FILTER (WHERE report_fix) AS fixes_count, count(*) AS all_count
+           FROM joined GROUP BY repo, filename)
+SELECT repo, filename, fixes_count, all_count, CAST(fixes_count / all_count AS FLOAT) AS bug_spot_likelihood
+FROM (SELECT *, row_number() OVER (PARTITION BY repo ORDER BY fixes_count DESC, filename) AS rn
+      FROM counts WHERE fixes_count >= 1)
+WHERE rn <= 10
+"""
+
 REFERENCE_SQL = {
     "bugspots": BUGSPOTS_SQL,
     "bugspots_all_files": BUGSPOTS_ALL_FILES_SQL,
@@ -481,4 +547,8 @@ REFERENCE_SQL = {
     "bugspots_changed_files": BUGSPOTS_CHANGED_FILES_SQL,
     "custom_keyword_bugspots": CUSTOM_KEYWORD_BUGSPOTS_SQL,
     "export_rows_changed_files": EXPORT_ROWS_CHANGED_FILES_SQL,
+    "ingest_history": INGEST_HISTORY_SQL,
+    "incremental_refresh": INCREMENTAL_REFRESH_SQL,
+    "history_store_write": HISTORY_STORE_WRITE_SQL,
+    "ingest_report_export": INGEST_REPORT_EXPORT_SQL,
 }
