@@ -25,16 +25,18 @@ from faultline.session import checkpoint_root
 _CHECKPOINT_EVERY = 4
 
 
-def _entries(tree_entries: DataFrame) -> DataFrame:
-    """The entry table hash-partitioned on (repo, tree_hash) and kept for the walk.
+def _entries(tree_entries: DataFrame, repos: DataFrame) -> DataFrame:
+    """The entries of the walked repositories, hash-partitioned on (repo, tree_hash) and kept.
 
     Every level joins on exactly that key, so the large side is shuffled once
-    per walk and each level only moves the (small) frontier.
+    per walk and each level only moves the (small) frontier.  Repositories
+    not being walked (for example those already loaded) are dropped first.
     """
     spark = tree_entries.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (
         tree_entries.select("repo", "tree_hash", "entry_name", "kind", "object_hash")
+        .join(repos, "repo", "left_semi")
         .repartition(n, "repo", "tree_hash")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
@@ -92,7 +94,7 @@ def walk_trees(roots: DataFrame, tree_entries: DataFrame, diff: bool = True, mat
     """
     spark = roots.sparkSession
     checkpoint_root(spark)
-    entries = _entries(tree_entries)
+    entries = _entries(tree_entries, roots.select("repo").distinct())
     frontier = roots.select("repo", "root_key", F.lit("").alias("prefix"), "new_tree", "old_tree")
     if not diff:
         frontier = frontier.withColumn("old_tree", F.lit(None).cast("string"))
