@@ -25,21 +25,20 @@ from faultline.session import checkpoint_root
 _CHECKPOINT_EVERY = 4
 
 
-def _entries(tree_entries: DataFrame, repos: DataFrame) -> DataFrame:
-    """The entries of the walked repositories, hash-partitioned on (repo, tree_hash) and kept.
+def _entries(tree_entries: DataFrame, repos: DataFrame | None = None) -> DataFrame:
+    """The entry table hash-partitioned on (repo, tree_hash) and kept for the walk.
 
     Every level joins on exactly that key, so the large side is shuffled once
-    per walk and each level only moves the (small) frontier.  Repositories
-    not being walked (for example those already loaded) are dropped first.
+    per walk and each level only moves the (small) frontier.  With ``repos``
+    only those repositories' entries are kept (a load of a few repositories
+    then never shuffles the others' trees).
     """
     spark = tree_entries.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        tree_entries.select("repo", "tree_hash", "entry_name", "kind", "object_hash")
-        .join(repos, "repo", "left_semi")
-        .repartition(n, "repo", "tree_hash")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    entries = tree_entries.select("repo", "tree_hash", "entry_name", "kind", "object_hash")
+    if repos is not None:
+        entries = entries.join(repos.select("repo").distinct(), "repo", "left_semi")
+    return entries.repartition(n, "repo", "tree_hash").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _level(frontier: DataFrame, entries: DataFrame, diff: bool) -> DataFrame:
@@ -79,7 +78,13 @@ def _level(frontier: DataFrame, entries: DataFrame, diff: bool) -> DataFrame:
     )
 
 
-def walk_trees(roots: DataFrame, tree_entries: DataFrame, diff: bool = True, materialize: bool = True) -> DataFrame:
+def walk_trees(
+    roots: DataFrame,
+    tree_entries: DataFrame,
+    diff: bool = True,
+    materialize: bool = True,
+    only_repos: DataFrame | None = None,
+) -> DataFrame:
     """Changes between tree pairs.
 
     ``roots``: (repo, root_key, new_tree, old_tree); either tree may be NULL (a
@@ -90,11 +95,12 @@ def walk_trees(roots: DataFrame, tree_entries: DataFrame, diff: bool = True, mat
     snapshot), which skips the old-side lookup.  With ``materialize`` the
     result is checkpointed and the per-level caches released (worth it when
     the result is read more than once); otherwise it stays lazy over cached
-    levels.
+    levels.  ``only_repos`` (a DataFrame with a ``repo`` column) limits the
+    entry table to those repositories when the roots cover only a few.
     """
     spark = roots.sparkSession
     checkpoint_root(spark)
-    entries = _entries(tree_entries, roots.select("repo").distinct())
+    entries = _entries(tree_entries, only_repos)
     frontier = roots.select("repo", "root_key", F.lit("").alias("prefix"), "new_tree", "old_tree")
     if not diff:
         frontier = frontier.withColumn("old_tree", F.lit(None).cast("string"))
@@ -146,7 +152,9 @@ def walk_trees(roots: DataFrame, tree_entries: DataFrame, diff: bool = True, mat
     return out
 
 
-def file_snapshot(commit_log: DataFrame, tree_entries: DataFrame, with_object: bool = False) -> DataFrame:
+def file_snapshot(
+    commit_log: DataFrame, tree_entries: DataFrame, with_object: bool = False, only_repos: DataFrame | None = None
+) -> DataFrame:
     """Every file path in each commit's tree: (repo, commit_hash, name).
 
     Directories are prefixed with '/'; symlinks count as files, submodules do
@@ -156,7 +164,7 @@ def file_snapshot(commit_log: DataFrame, tree_entries: DataFrame, with_object: b
     roots = commits.select("repo", F.col("tree_hash").alias("root_key")).distinct().select(
         "repo", "root_key", F.col("root_key").alias("new_tree"), F.lit(None).cast("string").alias("old_tree")
     )
-    files = walk_trees(roots, tree_entries, diff=False, materialize=False).select("repo", "root_key", "name", "object_hash")
+    files = walk_trees(roots, tree_entries, diff=False, materialize=False, only_repos=only_repos).select("repo", "root_key", "name", "object_hash")
     out = commits.withColumnRenamed("tree_hash", "root_key").join(files, ["repo", "root_key"]).select(
         "repo", "commit_hash", "name", "object_hash"
     )
