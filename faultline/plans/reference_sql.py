@@ -504,6 +504,32 @@ FROM (SELECT *, row_number() OVER (PARTITION BY repo ORDER BY fixes_count DESC,
 WHERE rn <= 10
 """
 
+STORE_SCAN_SQL = "SELECT repo, hash, author_email, committer_email, mergeTag, message, commit_timestamp FROM commits"
+
+# A float as its shortest round-trip text, without a trailing '.0'.
+_FLOAT_TEXT = "regexp_replace(CAST({x} AS VARCHAR), '\\.0$', '')"
+
+BUGSPOTS_REPORT_TEXT_SQL = f"""
+WITH spots AS ({BUGSPOTS_SQL})
+SELECT DISTINCT repo, 0 AS line_no, 'filename fix commits all commits bugspot likelihood' AS line FROM commits
+UNION ALL
+SELECT repo, CAST(row_number() OVER (PARTITION BY repo ORDER BY fixes_count DESC, filename) AS INTEGER),
+       filename || ' ' || fixes_count || ' ' || all_count || ' ' || {_FLOAT_TEXT.format(x="bug_spot_likelihood")}
+FROM spots
+"""
+
+EXPORT_TYPED_SQL = f"""
+SELECT repo, filename, message, author_email, hash, bug_spot_likelihood, commit_timestamp FROM ({EXPORT_ROWS_SQL})
+"""
+
+EXPORT_TEXT_SQL = f"""
+SELECT repo, coalesce(filename, '') AS filename, coalesce(message, '') AS message,
+       coalesce(author_email, '') AS author_email, coalesce(hash, '') AS hash,
+       coalesce({_FLOAT_TEXT.format(x="bug_spot_likelihood")}, '') AS bug_spot_likelihood,
+       coalesce(strftime(commit_timestamp, '%Y-%m-%d %H:%M:%S +0000 UTC'), '') AS commit_timestamp
+FROM ({EXPORT_ROWS_SQL})
+"""
+
 REFERENCE_SQL = {
     "bugspots": BUGSPOTS_SQL,
     "bugspots_all_files": BUGSPOTS_ALL_FILES_SQL,
@@ -551,4 +577,8 @@ REFERENCE_SQL = {
     "incremental_refresh": INCREMENTAL_REFRESH_SQL,
     "history_store_write": HISTORY_STORE_WRITE_SQL,
     "ingest_report_export": INGEST_REPORT_EXPORT_SQL,
+    "store_scan": STORE_SCAN_SQL,
+    "bugspots_report_text": BUGSPOTS_REPORT_TEXT_SQL,
+    "export_typed": EXPORT_TYPED_SQL,
+    "export_text": EXPORT_TEXT_SQL,
 }
