@@ -35,15 +35,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this is set by the deployment and must be visible to every
     executor.  Only when it is unset (a local test session) a fresh local
-    folder is created and registered.
+    folder is created and registered.  Registers the folder for
+    ``DataFrame.checkpoint`` once per session.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = tempfile.mkdtemp(prefix="faultline-")
         spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(path)
     return path
 
 
