@@ -530,6 +530,15 @@ SELECT repo, coalesce(filename, '') AS filename, coalesce(message, '') AS messag
 FROM ({EXPORT_ROWS_SQL})
 """
 
+UNREACHABLE_COMMITS_SQL = f"""
+WITH RECURSIVE {_REACH.strip()},
+c AS (SELECT DISTINCT repo, hash FROM commit_log WHERE repo IN (SELECT repo FROM heads))
+SELECT c.repo, c.hash,
+       coalesce((SELECT list_sort(list(g.ref)) FROM git_refs g WHERE g.repo = c.repo AND g.hash = c.hash),
+                CAST([] AS VARCHAR[])) AS refs
+FROM c WHERE NOT EXISTS (SELECT 1 FROM reach r WHERE r.repo = c.repo AND r.hash = c.hash)
+"""
+
 REFERENCE_SQL = {
     "bugspots": BUGSPOTS_SQL,
     "bugspots_all_files": BUGSPOTS_ALL_FILES_SQL,
@@ -581,4 +590,5 @@ REFERENCE_SQL = {
     "bugspots_report_text": BUGSPOTS_REPORT_TEXT_SQL,
     "export_typed": EXPORT_TYPED_SQL,
     "export_text": EXPORT_TEXT_SQL,
+    "unreachable_commits": UNREACHABLE_COMMITS_SQL,
 }

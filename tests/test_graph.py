@@ -82,3 +82,27 @@ def test_reachability_deep_history_with_merges(spark):
     want = {h: d for h, d in want.items() if h in known}
     assert got == want
     assert not set(side) & set(got)
+
+
+def test_distributed_search_matches_in_task_walk(spark):
+    rnd = random.Random(9)
+    repos_rows, refs_rows, log, edges = [], [], [], []
+    for r, n in (("big/one", 80), ("small/two", 20)):
+        hashes = [sha(f"{r}{i}") for i in range(n)]
+        for i in range(1, n):
+            edges.append((r, hashes[i], hashes[i - 1], 0))
+            if i > 3 and rnd.random() < 0.2:
+                edges.append((r, hashes[i], hashes[rnd.randint(0, i - 2)], 1))
+        log += [_log_row(r, h) for h in hashes]
+        repos_rows.append((r, "p", None))
+        refs_rows.append((r, "refs/heads/main", hashes[-1]))
+    args = (
+        frame(spark, repos_rows, "repositories"),
+        frame(spark, refs_rows, "git_refs"),
+        frame(spark, log, "commit_log"),
+        frame(spark, edges, "commit_parents"),
+    )
+    in_task = {(r["repo"], r["hash"], r["depth"]) for r in history.reachable_commits(*args).collect()}
+    # A bound of 50 edges sends only the larger repository (79+ edges) to the distributed search.
+    mixed = {(r["repo"], r["hash"], r["depth"]) for r in history.reachable_commits(*args, max_walk_edges=50).collect()}
+    assert in_task == mixed and len(in_task) == 100
