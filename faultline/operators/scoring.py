@@ -148,9 +148,7 @@ def fix_commit_files(commits: DataFrame, file_paths: DataFrame) -> DataFrame:
 
 def author_commit_counts(commits: DataFrame) -> DataFrame:
     """Per (repo, author_email): distinct commits, report fixes and export fixes."""
-    per_commit = commits.groupBy("repo", "author_email", "hash").agg(
-        F.bool_or(M.report_fix("message")).alias("r"), F.bool_or(M.export_fix("message")).alias("e")
-    )
+    per_commit = commits.select("repo", "author_email", "hash").distinct()
     # A hash is a fix if any of its rows is, whichever email that row carries.
     any_fix = commit_flags(commits, {"rf": M.report_fix("message"), "ef": M.export_fix("message")})
     joined = per_commit.join(any_fix, ["repo", "hash"])
@@ -164,9 +162,9 @@ def author_commit_counts(commits: DataFrame) -> DataFrame:
 def monthly_fix_rate(commits: DataFrame) -> DataFrame:
     """Per (repo, calendar month of commit time): distinct commits and the export-fix share."""
     dated = commits.where(F.col("commit_timestamp").isNotNull()).select(
-        "repo", "hash", F.trunc(F.to_date("commit_timestamp"), "month").alias("month"), "message"
+        "repo", "hash", F.trunc(F.to_date("commit_timestamp"), "month").alias("month")
     )
-    per_commit = dated.groupBy("repo", "month", "hash").agg(F.bool_or(M.export_fix("message")).alias("e"))
+    per_commit = dated.select("repo", "month", "hash").distinct()
     # The fix flag of a hash comes from all its rows, not only this month's.
     any_fix = commit_flags(commits, {"ef": M.export_fix("message")})
     out = per_commit.join(any_fix, ["repo", "hash"]).groupBy("repo", "month").agg(
