@@ -157,14 +157,15 @@ def file_snapshot(
 ) -> DataFrame:
     """Every file path in each commit's tree: (repo, commit_hash, name).
 
-    Directories are prefixed with '/'; symlinks count as files, submodules do
-    not.  A commit whose root tree has no entries has no paths.
+    Paths join directory names with '/'; symlinks count as files, submodules
+    do not.  A commit whose root tree has no entries has no paths.
     """
     commits = distinct_commits(commit_log).select("repo", F.col("hash").alias("commit_hash"), "tree_hash")
     roots = commits.select("repo", F.col("tree_hash").alias("root_key")).distinct().select(
         "repo", "root_key", F.col("root_key").alias("new_tree"), F.lit(None).cast("string").alias("old_tree")
     )
-    files = walk_trees(roots, tree_entries, diff=False, materialize=False, only_repos=only_repos).select("repo", "root_key", "name", "object_hash")
+    files = walk_trees(roots, tree_entries, diff=False, materialize=False, only_repos=only_repos)
+    files = files.select("repo", "root_key", "name", "object_hash")
     out = commits.withColumnRenamed("tree_hash", "root_key").join(files, ["repo", "root_key"]).select(
         "repo", "commit_hash", "name", "object_hash"
     )
