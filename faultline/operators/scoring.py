@@ -159,6 +159,47 @@ def author_commit_counts(commits: DataFrame) -> DataFrame:
     )
 
 
+def file_owners(commits: DataFrame, file_paths: DataFrame, top: int = 3) -> DataFrame:
+    """Per stored path: the ``top`` authors with most distinct commits touching it.
+
+    ``all_count`` is the number of distinct stored commits containing the file
+    and ``share`` the author's part of them, so a fix in a hot file can be
+    routed to the people who know it.  A commit whose stored rows carry several
+    author emails counts for each; rows without an email count in
+    ``all_count`` but name no owner.  Ties go to the smaller email.
+
+    Both aggregates are keyed by (repo, filename[, author_email]) and partially
+    combined before their shuffles; the top-``top`` cut is planned as a group
+    limit before the last exchange, so a path touched by a third of all commits
+    still leaves each task as one row per author.
+    """
+    stored = commits.select("repo", "hash").distinct()
+    files = (
+        file_paths.select("repo", F.col("commit_hash").alias("hash"), F.col("name").alias("filename"))
+        .join(stored, ["repo", "hash"])
+        .dropDuplicates(["repo", "hash", "filename"])
+    )
+    totals = file_counts(files, [])
+    authors = commits.where(F.col("author_email").isNotNull()).select("repo", "hash", "author_email").distinct()
+    per_author = (
+        files.join(authors, ["repo", "hash"])
+        .groupBy("repo", "filename", "author_email")
+        .agg(F.count(F.lit(1)).alias("author_commits"))
+    )
+    ranked = top_per_group(
+        per_author, ["repo", "filename"], [F.col("author_commits").desc(), F.col("author_email")], top, "rank"
+    )
+    return ranked.join(totals, ["repo", "filename"]).select(
+        "repo",
+        "filename",
+        "rank",
+        "author_email",
+        "author_commits",
+        "all_count",
+        (F.col("author_commits") / F.col("all_count")).alias("share"),
+    )
+
+
 def monthly_fix_rate(commits: DataFrame) -> DataFrame:
     """Per (repo, calendar month of commit time): distinct commits and the export-fix share."""
     dated = commits.where(F.col("commit_timestamp").isNotNull()).select(

@@ -146,6 +146,11 @@ def author_commit_counts(spark: SparkSession, root: str) -> DataFrame:
     return scoring.author_commit_counts(_store(spark, root).commits)
 
 
+def file_owners(spark: SparkSession, root: str, top: int = 3) -> DataFrame:
+    s = _store(spark, root)
+    return scoring.file_owners(s.commits, s.file_paths, top)
+
+
 def monthly_fix_rate(spark: SparkSession, root: str) -> DataFrame:
     return scoring.monthly_fix_rate(_store(spark, root).commits)
 

@@ -157,6 +157,24 @@ FROM pairs p JOIN flags f ON f.repo = p.repo AND f.hash = p.hash
 GROUP BY p.repo, p.author_email
 """
 
+FILE_OWNERS_SQL = """
+WITH files AS (SELECT DISTINCT f.repo, f.commit_hash AS hash, f.name AS filename
+               FROM file_paths f JOIN (SELECT DISTINCT repo, hash FROM commits) c
+                 ON c.repo = f.repo AND c.hash = f.commit_hash),
+totals AS (SELECT repo, filename, count(*) AS all_count FROM files GROUP BY repo, filename),
+authors AS (SELECT DISTINCT repo, hash, author_email FROM commits WHERE author_email IS NOT NULL),
+per_author AS (SELECT f.repo, f.filename, a.author_email, count(*) AS author_commits
+               FROM files f JOIN authors a ON a.repo = f.repo AND a.hash = f.hash
+               GROUP BY f.repo, f.filename, a.author_email),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY repo, filename
+                                             ORDER BY author_commits DESC, author_email) AS INTEGER) AS rank
+           FROM per_author)
+SELECT r.repo, r.filename, r.rank, r.author_email, r.author_commits, t.all_count,
+       CAST(r.author_commits AS DOUBLE) / t.all_count AS share
+FROM ranked r JOIN totals t ON t.repo = r.repo AND t.filename = r.filename
+WHERE r.rank <= 3
+"""
+
 MONTHLY_FIX_RATE_SQL = f"""
 WITH flags AS (SELECT repo, hash, bool_or({_EXPORT}) AS e FROM commits GROUP BY repo, hash),
 months AS (SELECT DISTINCT repo, hash, CAST(date_trunc('month', commit_timestamp) AS DATE) AS month
@@ -557,6 +575,7 @@ REFERENCE_SQL = {
     "files_per_commit": FILES_PER_COMMIT_SQL,
     "distinct_collaborators": DISTINCT_COLLABORATORS_SQL,
     "author_commit_counts": AUTHOR_COMMIT_COUNTS_SQL,
+    "file_owners": FILE_OWNERS_SQL,
     "monthly_fix_rate": MONTHLY_FIX_RATE_SQL,
     "repository_summary": REPOSITORY_SUMMARY_SQL,
     "incomplete_loads": INCOMPLETE_LOADS_SQL,
