@@ -47,8 +47,12 @@ def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                 Window.unboundedPreceding, Window.unboundedFollowing)).alias("copies"),
         )
     )
-    groups = runs.where("place = 1").groupBy("digest").agg(
-        F.min("rank").alias("best"), F.sum("copies").alias("group_size")
+    # Saved, so that the join below reads both sides from plain shuffles, which adaptive
+    # execution can split where one text has very many copies.
+    groups = saved(
+        runs.where("place = 1").groupBy("digest").agg(
+            F.min("rank").alias("best"), F.sum("copies").alias("group_size")
+        )
     )
     return runs.join(groups, "digest").select(
         "doc_id",

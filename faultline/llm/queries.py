@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultline.llm import exact_dedup, simhash
+from faultline.llm import decontamination, exact_dedup, line_dedup, simhash, span_dedup
 from faultline.sources.tables import table_path
 
 
@@ -20,3 +20,19 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def simhash_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """For every document, its fingerprint and the group of near-duplicates it is in."""
     return simhash.near_duplicates(_table(spark, root, "documents")).drop("version")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that repeat passages of others, with the repeats cut out."""
+    return span_dedup.without_repeats(_table(spark, root, "documents"))
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that repeat runs of lines, with the repeats deleted."""
+    return line_dedup.without_repeats(_table(spark, root, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of a document and a benchmark item that it holds."""
+    items = decontamination.question_and_answer(_table(spark, root, "benchmark"))
+    return decontamination.leaks(_table(spark, root, "documents"), items)
