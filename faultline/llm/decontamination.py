@@ -21,12 +21,12 @@ K1, B = 1.2, 0.75
 # Documents are searched in passages of two strides, so that any piece lies whole in one.
 STRIDE = PIECE_WORDS = 64
 # Part of a piece's BM25 weight that a passage must hold to be a candidate.
-MIN_SCORE = 0.6
+MIN_SCORE = 0.75
 SHINGLE_WORDS = 5
 MIN_OVERLAP = 0.8
 # An index is sent to every worker; more items than this many characters make several.
 INDEX_CHARS = 8_000_000
-BLOCKS = 32
+BLOCKS = 256
 _WORDS_AT_ONCE = STRIDE * 1024
 
 
@@ -106,15 +106,17 @@ class Index:
             known = np.flatnonzero(ids >= 0)
             if not len(known):
                 continue
-            strides, starts = np.unique(known // STRIDE, return_index=True)
-            bounds = np.zeros((len(part) // STRIDE + 2, self.block_max.shape[1]), np.float32)
-            bounds[strides] = np.add.reduceat(self.block_max[ids[known]], starts, axis=0)
+            # Each term once in every passage that it is in: the one that begins with its stride and the one before.
+            stride, term = known // STRIDE, ids[known]
+            keys = np.unique(np.concatenate([stride, stride + 1]) * len(self.terms) + np.tile(term, 2))
+            passages, starts = np.unique(keys // len(self.terms), return_index=True)
+            bounds = np.add.reduceat(self.block_max[keys % len(self.terms)], starts, axis=0).max(axis=1)
             # A little slack for sums in single precision.
-            for at in np.flatnonzero((bounds[:-1] + bounds[1:]).max(axis=1) >= MIN_SCORE - 1e-3):
-                passage = ids[at * STRIDE : (at + 2) * STRIDE]
+            for at in passages[bounds >= MIN_SCORE - 1e-3].tolist():
+                passage = ids[max(0, at - 1) * STRIDE : (at + 1) * STRIDE]
                 for piece, score in self.search(np.unique(passage[passage >= 0]).tolist(), MIN_SCORE):
                     item = self.piece_item[piece]
-                    place = begin + int(at) * STRIDE
+                    place = begin + (at - 1) * STRIDE
                     if score > best.get(item, (0.0, 0))[0]:
                         best[item] = (score, place)
         found = []
