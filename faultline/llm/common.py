@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultline.session import checkpoint_root
+from faultline.session import checkpoint_root, scratch_path
 
 
 def text_or_empty(text_col: str) -> Column:
@@ -28,6 +28,16 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet under the shared checkpoint folder and read back.
+
+    For wide rows and long texts, which take less room there than in a checkpoint.
+    """
+    path = scratch_path(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def keep_rows(docs: DataFrame, kept: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The rows of ``docs`` named by ``kept`` (doc_id, version), with all their columns.
 

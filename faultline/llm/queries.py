@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from faultline.llm import decontamination, exact_dedup, line_dedup, simhash, span_dedup
+from faultline.llm import (
+    decontamination,
+    exact_dedup,
+    language_model,
+    line_dedup,
+    quality,
+    segmentation,
+    simhash,
+    span_dedup,
+    toxicity,
+)
 from faultline.sources.tables import table_path
 
 
@@ -12,6 +23,11 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def _one_in(n: int) -> Column:
+    """Picks about one document in ``n`` by its identifier."""
+    return F.crc32(F.col("doc_id").cast("string")) % n == 0
+
+
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """For every document, the equal document that stays."""
     return exact_dedup.equal_texts(_table(spark, root, "documents")).drop("version")
@@ -36,3 +52,27 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds."""
     items = decontamination.question_and_answer(_table(spark, root, "benchmark"))
     return decontamination.leaks(_table(spark, root, "documents"), items)
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The toxic documents, with the probability of each category."""
+    docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    return toxicity.toxic_documents(docs, labels, toxicity.labelled_categories())
+
+
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, its log-probability under a model of nine tenths of the documents."""
+    return language_model.score_texts(_table(spark, root, "documents"), _one_in(10))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, a quality score learnt from the labels of four fifths of them."""
+    docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    return quality.score_quality(docs, labels, F.col("quality") == 1, _one_in(5))
+
+
+def sampled_segmentations(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, distinct sampled segmentations and whether the first decodes to the text."""
+    docs = segmentation.sample_segmentations(_table(spark, root, "documents"))
+    text = segmentation.decoded(docs, F.col("samples")[0]["pieces"])
+    return docs.select("doc_id", "samples", (text == F.coalesce("text", F.lit(""))).alias("exact"))
