@@ -34,7 +34,7 @@ def stored(df: DataFrame) -> DataFrame:
     For wide rows and long texts, which take less room there than in a checkpoint.
     """
     path = scratch_path(df.sparkSession, "rows")
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -12,6 +12,7 @@ import math
 import uuid
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,9 @@ from faultline.llm.common import stored, text_or_empty
 
 DEPTH = 5
 # Texts are scored in blocks of about this many bytes, which share one request for estimates.
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 25
+# Contexts that share this many last bytes are weighed together.
+LOCAL_DEPTH = 2
 END = b"\xff"  # ends a text and stands before it; no UTF-8 text holds this byte
 SMOOTHING = 0.1
 _BYTES_AT_ONCE = 1 << 21
@@ -48,11 +51,6 @@ def word_key(word: bytes) -> int:
     return xxhash.xxh64_intdigest(word) % (1 << 63) - (1 << 63)
 
 
-def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    found, place = np.unique(np.concatenate(keys), return_inverse=True)
-    return found, np.bincount(place, np.concatenate(counts), len(found)).astype(np.int64)
-
-
 class _Block:
     """Texts gathered by one task, with the training counts of all their grams and words."""
 
@@ -60,7 +58,8 @@ class _Block:
         self.depth, self.bytes = depth, 0
         self.ids: list = []
         self.held: list[bool] = []
-        self.texts: list[bytes] = []
+        self.texts: list[bytes] = []  # compressed
+        self.packer = zstandard.ZstdCompressor(3).compressobj()
         self.words: Counter = Counter()
         self.keys: list[np.ndarray] = []
         self.counts: list[np.ndarray] = []
@@ -69,7 +68,7 @@ class _Block:
     def add(self, name, held: bool, text: bytes) -> None:
         self.ids.append(name)
         self.held.append(held)
-        self.texts.append(text)
+        self.texts.append(self.packer.compress(text + END))
         words = text.split()
         words.append(b"")
         self.words.update(dict.fromkeys(words, 0) if held else words)
@@ -85,18 +84,26 @@ class _Block:
             self.keys.append(keys)
             self.counts.append(counts * (not held))
             self.waiting[held] = []
+            if sum(map(len, self.keys)) >= _BYTES_AT_ONCE:
+                self.merge()
+
+    def merge(self) -> None:
+        keys, place = np.unique(np.concatenate(self.keys), return_inverse=True)
+        self.counts = [np.bincount(place, np.concatenate(self.counts), len(keys)).astype(np.int64)]
+        self.keys = [keys]
 
     def row(self, id_type: pa.DataType) -> pa.RecordBatch:
         self.count(True)
         self.count(False)
-        keys, counts = _merged(self.keys, self.counts)
+        self.merge()
+        keys, counts = self.keys[0], self.counts[0]
         words = np.fromiter(map(word_key, self.words), np.int64, len(self.words))
         seen = np.fromiter(self.words.values(), np.int64, len(words))
         columns = {
             "block": pa.array([uuid.uuid4().hex]),
             "ids": pa.array([self.ids], pa.list_(id_type)),
             "held": pa.array([self.held]),
-            "texts": pa.array([zstandard.compress(END.join(self.texts), 3)]),
+            "texts": pa.array([b"".join(self.texts) + self.packer.flush()]),
             "keys": pa.array([np.concatenate([words, keys])]),
             "counts": pa.array([np.concatenate([seen, counts])]),
         }
@@ -129,85 +136,98 @@ def _blocks(docs: DataFrame, depth: int) -> DataFrame:
     return docs.mapInArrow(gathered, schema)
 
 
-def _log_gamma(z: Column) -> Column:
+def _log_gamma(z: np.ndarray) -> np.ndarray:
     """Natural logarithm of the gamma function for z >= 1/2, by Stirling's series above 8."""
-    low = F.log(z * (z + 1) * (z + 2) * (z + 3)) + F.log((z + 4) * (z + 5) * (z + 6) * (z + 7))
+    low = np.log(z * (z + 1) * (z + 2) * (z + 3)) + np.log((z + 4) * (z + 5) * (z + 6) * (z + 7))
     y = z + 8
-    series = 1 / (12 * y) - 1 / (360 * y * y * y) + 1 / (1260 * y * y * y * y * y)
-    return (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + series - low
-
-
-def _log_kt(zeros: str, ones: str) -> Column:
-    """Logarithm of the Krichevsky-Trofimov probability of a sequence with these counts."""
-    a, b = F.col(zeros), F.col(ones)
-    return _log_gamma(a + 0.5) + _log_gamma(b + 0.5) - _log_gamma(a + b + 1.0) - math.log(math.pi)
-
-
-def _choices(count: DataFrame) -> DataFrame:
-    """The eight binary choices behind each gram: context, node and bit."""
-    byte = F.col("key").bitwiseAND(F.lit(255))
-    steps = [
-        F.struct(
-            (F.shiftright(byte, 8 - k) + (1 << k)).cast("int").alias("node"),
-            F.shiftright(byte, 7 - k).bitwiseAND(F.lit(1)).cast("int").alias("bit"),
-        )
-        for k in range(8)
-    ]
-    return count.select(
-        "*", F.shiftright("key", 8).alias("context"), F.explode(F.array(*steps)).alias("step")
-    ).select("*", "step.node", "step.bit").drop("step")
+    return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - low
+
+
+@dataclass
+class _Level:
+    """All nodes of the contexts of one length, with the mixture of their own estimate and all deeper ones."""
+
+    node: np.ndarray  # context and node number
+    zeros: np.ndarray
+    ones: np.ndarray
+    below: np.ndarray | None = None  # log-probability that the next longer contexts give; none at the last depth
+    up: np.ndarray | None = None  # place of each node's counterpart in the next shorter context
+
+    def __post_init__(self) -> None:
+        own = _log_gamma(self.zeros + 0.5) + _log_gamma(self.ones + 0.5) - _log_gamma(self.zeros + self.ones + 1.0)
+        own -= math.log(math.pi)
+        self.one = (self.ones + 0.5) / (self.zeros + self.ones + 1)
+        if self.below is None:
+            self.weighted, self.share = own, np.ones(len(own))
+        else:
+            self.weighted = np.logaddexp(own, self.below) - math.log(2)
+            self.share = np.exp(own - math.log(2) - self.weighted)
+
+    def shorter(self, size: int) -> _Level:
+        """The level of the contexts of ``size`` bytes, made of this one."""
+        parents, self.up = np.unique(self.node & ((1 << 8 * size + 8) - 1), return_inverse=True)
+        sums = (np.bincount(self.up, x, len(parents)) for x in (self.zeros, self.ones, self.weighted))
+        return _Level(parents, *sums)
+
+    def mix(self, chance: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Add this depth to the chance of a one so far, where ``left`` is the weight not yet given away."""
+        return chance + left * self.share * self.one, left * (1 - self.share)
+
+
+def _levels(keys: np.ndarray, counts: np.ndarray, depth: int) -> tuple[list[_Level], np.ndarray, np.ndarray]:
+    """Levels from ``depth`` down to ``LOCAL_DEPTH``, and the node and bit of each gram's eight choices."""
+    byte, context = keys & 255, keys >> 8
+    steps = np.arange(8)[:, None]
+    bits = byte >> 7 - steps & 1
+    node, place = np.unique(context << 8 | 1 << steps | byte >> 8 - steps, return_inverse=True)
+    place = place.reshape(bits.shape)
+    ones, both = (np.bincount(place.ravel(), (x * counts).ravel(), len(node)) for x in (bits, np.ones_like(bits)))
+    levels = [_Level(node, both - ones, ones)]
+    for size in range(depth - 1, LOCAL_DEPTH - 1, -1):
+        levels.append(levels[-1].shorter(size))
+    return levels, place, bits
+
+
+def _gram_columns(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return rows["key"].to_numpy(), rows["n"].to_numpy().astype(float)
 
 
 def estimates(counts: DataFrame, depth: int = DEPTH) -> DataFrame:
     """Rows (key, value): the model's log10 probability of each gram's last byte.
 
     ``counts`` (key, n) holds the training count of every gram that will be asked for, also
-    of those never seen in training; a node without counts gives both bits one half.
+    of those never seen in training; a node without counts gives both bits one half.  The
+    contexts that end in the same ``LOCAL_DEPTH`` bytes form a branch of the tree, which one
+    task weighs; shorter contexts, at most 257, are weighed on the driver.
     """
-    level = stored(
-        _choices(counts)
-        .groupBy("context", "node")
-        .agg(F.sum(F.when(F.col("bit") == 0, F.col("n")).otherwise(0)).alias("zeros"),
-             F.sum(F.when(F.col("bit") == 1, F.col("n")).otherwise(0)).alias("ones"))
-    )
-    levels = [level]
-    level = level.withColumn("weighted", _log_kt("zeros", "ones"))
-    for size in range(depth - 1, -1, -1):
-        shorter = F.col("context").bitwiseAND(F.lit((1 << 8 * size) - 1))
-        level = level.groupBy(shorter.alias("context"), "node").agg(
-            F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("below")
-        )
-        own = _log_kt("zeros", "ones")
-        high, low = F.greatest("own", "below"), F.least("own", "below")
-        level = stored(
-            level.withColumn("own", own)
-            .withColumn("weighted", high + F.log1p(F.exp(low - high)) - math.log(2))
-            .withColumn("share", 1 / (1 + F.exp(F.col("below") - F.col("own"))))
-            .drop("own", "below")
-        )
-        levels.append(level)
-    one = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
-    mixed = levels.pop().select(
-        "context", "node", (F.col("share") * one).alias("chance"), (1 - F.col("share")).alias("left")
-    )
-    for size in range(1, depth + 1):
-        longer = levels.pop()
-        share = F.col("share") if size < depth else F.lit(1.0)
-        above = mixed.select(F.col("context").alias("shorter"), "node", F.col("chance").alias("so_far"), "left")
-        mixed = (
-            longer.withColumn("shorter", F.col("context").bitwiseAND(F.lit((1 << 8 * (size - 1)) - 1)))
-            .join(above, ["shorter", "node"])
-            .select(
-                "context",
-                "node",
-                (F.col("so_far") + F.col("left") * share * one).alias("chance"),
-                (F.col("left") * (1 - share)).alias("left"),
-            )
-        )
-    chance = F.when(F.col("bit") == 1, F.col("chance")).otherwise(1 - F.col("chance"))
-    return _choices(counts.select("key")).join(mixed, ["context", "node"]).groupBy("key").agg(
-        F.sum(F.log10(chance)).alias("value")
+
+    def branch(rows: pa.Table) -> pa.Table:
+        top = _levels(*_gram_columns(rows), depth)[0][-1]
+        return pa.table({"node": top.node & 0xFFFF, "zeros": top.zeros, "ones": top.ones, "below": top.weighted})
+
+    grams_of = counts.groupBy((F.shiftright("key", 8) % (1 << 8 * LOCAL_DEPTH)).alias("branch"))
+    found = (
+        grams_of.applyInArrow(branch, "node long, zeros double, ones double, below double")
+        .groupBy("node")
+        .agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "below")])
+        .toArrow()
     )
+    last = _Level(*(found[c].to_numpy() for c in ("node", "zeros", "ones", "below")))
+    first = last.shorter(0)
+    chance, left = first.mix(np.zeros(len(first.node)), np.ones(len(first.node)))
+    mixed = np.zeros((2, 1 << 16))
+    mixed[:, last.node] = last.mix(chance[last.up], left[last.up])
+
+    def values(rows: pa.Table) -> pa.Table:
+        keys, own = _gram_columns(rows)
+        levels, place, bits = _levels(keys, own, depth)
+        chance, left = levels[-1].mix(*mixed[:, levels[-1].node & 0xFFFF])
+        for level in levels[-2::-1]:
+            chance, left = level.mix(chance[level.up], left[level.up])
+        one = chance[place]
+        return pa.table({"key": keys, "value": np.log10(np.where(bits == 1, one, 1 - one)).sum(axis=0)})
+
+    return grams_of.applyInArrow(values, "key long, value double")
 
 
 class _Places(dict):
@@ -232,7 +252,8 @@ def _scored(blocks: DataFrame, answers: DataFrame, depth: int) -> DataFrame:
         keys, values, seen = (found[c].to_numpy()[order] for c in ("key", "value", "known"))
         places, rows = _Places(keys), []
         ids, held_out, texts = (block[c][0].as_py() for c in ("ids", "held", "texts"))
-        for name, held, text in zip(ids, held_out, zstandard.decompress(texts).split(END), strict=True):
+        whole = zstandard.ZstdDecompressor().decompressobj().decompress(texts)
+        for name, held, text in zip(ids, held_out, whole.split(END)[:-1], strict=True):
             words = text.split()
             words.append(b"")
             at = np.fromiter(map(places.__getitem__, words), np.int64, len(words))
