@@ -30,8 +30,10 @@ SPACE = "▁"  # stands for a space in pieces
 _LITERAL = "\ud800"  # stands for U+2581 in a text; no valid text holds it
 # Pieces hold SPACE only at their start, so that none reaches beyond one of these.
 _UNIT = re.compile(f"{SPACE}+[^{SPACE}]*")
-_CHARS_AT_ONCE = 1 << 23
+_CHARS_AT_ONCE = 1 << 21
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
+_FIELDS = ("pieces", "log_prob", "log_inclusion", "exact")
+_STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
 def _key(codes: np.ndarray, before: np.ndarray | int) -> np.ndarray:
@@ -67,6 +69,17 @@ class Vocabulary:
         self.keys = np.array(sorted(found), np.uint64)
         self.pieces = np.array([found[int(k)][0] for k in self.keys])
         self.chances = np.array([found[int(k)][1] for k in self.keys])
+        top = (self.keys >> np.uint64(44)).astype(np.int64)
+        self.slots = np.minimum(np.searchsorted(top, np.arange(1 << 20)), len(top) - 1)
+        self.longest = int(np.bincount(top).max())
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key among the known ones, or of some other key if it isn't known."""
+        at = self.slots[(keys >> np.uint64(44)).astype(np.int64)]
+        for _ in range(self.longest - 1):
+            at += self.keys[at] < keys
+            np.minimum(at, len(self.keys) - 1, out=at)
+        return at
 
     def decode(self, pieces: np.ndarray) -> str:
         """The text of a segmentation: pieces joined, without the space put before the text."""
@@ -92,7 +105,7 @@ class Lattice:
         while len(places):
             with np.errstate(over="ignore"):
                 key = _key(codes[places + length], key)
-            at = np.minimum(np.searchsorted(words.keys, key), len(words.keys) - 1)
+            at = words.find(key)
             known = words.keys[at] == key
             places, key, at = places[known], key[known], at[known]
             length += 1
@@ -146,15 +159,13 @@ class Lattice:
         return np.where(np.repeat(other, size), spelt, np.repeat(pieces, size)).astype(np.int32)
 
 
-def uniform(seeds: np.ndarray, *numbers: np.ndarray | int) -> np.ndarray:
-    """Numbers between 0 and 1 (neither included) that depend only on the arguments."""
+def uniform(seeds: np.ndarray, number: np.ndarray | int) -> np.ndarray:
+    """Numbers between 0 and 1 (neither included) that depend only on the seed and ``number``."""
     with np.errstate(over="ignore"):
-        x = seeds.astype(np.uint64)
-        for n in numbers:
-            x = (x ^ np.asarray(n, np.uint64)) + _PRIME
-            x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
-            x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
-            x = x ^ x >> np.uint64(31)
+        x = seeds + np.asarray(number, np.uint64) * _PRIME
+        x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+        x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+        x ^= x >> np.uint64(31)
     return ((x >> np.uint64(12)).astype(float) + 0.5) / (1 << 52)
 
 
@@ -164,7 +175,7 @@ def _walk(lattice: Lattice, units: np.ndarray, place: np.ndarray, seeds: np.ndar
     place = place.copy()
     while len(active):
         edge = lattice.first[place[active]]
-        draw = uniform(seeds[active], number, len(steps))
+        draw = uniform(seeds[active], (number << 40) + len(steps))
         last = lattice.first[place[active] + 1] - 1
         open_ = np.arange(len(active))
         while len(open_):
@@ -199,9 +210,9 @@ class _Search:
     found: list = field(default_factory=list)  # (edges, log-probability)
     nodes: list = field(default_factory=list)  # (-value, segmentation it branches off, step, edges taken there)
 
-    def draws(self, purpose: int, *numbers) -> np.ndarray:
+    def draws(self, purpose: int, steps: np.ndarray | int = 0) -> np.ndarray:
         """Random numbers for ``purpose`` in the present round."""
-        return uniform(np.array([self.seed], np.uint64), len(self.found), purpose, *numbers)
+        return uniform(np.array([self.seed ^ purpose], np.uint64), (len(self.found) << 40) + steps)
 
 
 @dataclass
@@ -218,7 +229,7 @@ class _Node:
 def _open(search: _Search, lattice: Lattice) -> _Node | None:
     """The node with the best segmentation not yet found."""
     if not search.found:
-        return _Node(search, float(-np.log(-np.log(search.draws(1)[0]))), np.empty(0, np.int64), 0, ())
+        return _Node(search, float(-np.log(-np.log(search.draws(0x1F)[0]))), np.empty(0, np.int64), 0, ())
     if not search.nodes:
         return None
     value, parent, step, taken = heapq.heappop(search.nodes)
@@ -226,7 +237,7 @@ def _open(search: _Search, lattice: Lattice) -> _Node | None:
     place = lattice.start[edges[step]]
     rest = np.setdiff1d(np.arange(lattice.first[place], lattice.first[place + 1]), taken)
     share = np.cumsum(lattice.chance[rest])
-    edge = rest[min(np.searchsorted(share, search.draws(2)[0] * share[-1]), len(rest) - 1)]
+    edge = rest[min(np.searchsorted(share, search.draws(0x2F0)[0] * share[-1]), len(rest) - 1)]
     return _Node(search, -value, np.append(edges[:step], edge), step, taken)
 
 
@@ -241,7 +252,7 @@ def _close(node: _Node, lattice: Lattice, path: np.ndarray, samples: int) -> Non
         left[0] = 1 - lattice.chance[list(taken)].sum()
         steps = np.flatnonzero(lattice.first[places + 1] - lattice.first[places] > used)
         mass = before[step + steps] + np.log(np.maximum(left[steps], 1e-300))
-        wait = np.log(-np.log(search.draws(3, steps))) - mass
+        wait = np.log(-np.log(search.draws(0x3F00, steps))) - mass
         values = -np.logaddexp(-node.value, wait)
         best = np.argpartition(-values, samples)[: samples + 1] if len(values) > samples + 1 else range(len(values))
         for i in best:
@@ -282,7 +293,7 @@ def sample_texts(texts: list[str], names: list[str], words: Vocabulary, samples:
             if len(node.path) and not lattice.closes[node.path[-1]]:
                 place[begin] = lattice.end[node.path[-1]]
         seeds = np.repeat(np.array([n.search.seed for n in nodes], np.uint64), ends - begins)
-        seeds = seeds + (np.arange(len(units)) - np.repeat(begins, ends - begins)).astype(np.uint64) * _PRIME
+        seeds = seeds + (np.arange(len(units)) - np.repeat(begins, ends - begins)).astype(np.uint64) * _STEP
         edges, count = _walk(lattice, units, place, seeds, number)
         cuts = np.concatenate([[0], np.cumsum(count)])
         for node, begin, end in zip(nodes, begins, ends, strict=True):
@@ -318,20 +329,24 @@ def sample_segmentations(
     """``docs`` with the column ``samples``: distinct random segmentations of the whole text.
 
     Each is a struct of ``pieces`` (identifiers of the model's pieces), ``log_prob`` (among
-    all segmentations) and ``log_inclusion`` (log of the chance to be among the samples,
-    given the best value left out).  They come in the order of a draw without replacement
+    all segmentations), ``log_inclusion`` (log of the chance to be among the samples, given
+    the best value left out) and ``exact`` (whether the pieces decode to the text).  They come in the order of a draw without replacement
     that depends only on the row's identifier and text.  A text with fewer segmentations gets
     them all; a null or empty text has one, without pieces.  Repeated rows get equal samples.
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_model(model_path))
 
-    @F.pandas_udf("array<struct<pieces:array<int>,log_prob:double,log_inclusion:double>>")
+    @F.pandas_udf("array<struct<pieces:array<int>,log_prob:double,log_inclusion:double,exact:boolean>>")
     def sampled(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         words = vocabulary(shared.value)
         for batch in batches:
             texts, names = (x.tolist() for x in batch)
-            rows = [r for part in _parts(texts) for r in sample_texts(texts[part], names[part], words, samples)]
-            yield pd.Series([[dict(zip(("pieces", "log_prob", "log_inclusion"), s, strict=True)) for s in r] for r in rows])
+            for part in _parts(texts):
+                rows = sample_texts(texts[part], names[part], words, samples)
+                yield pd.Series([
+                    [dict(zip(_FIELDS, (*s, words.decode(s[0]) == text), strict=True)) for s in found]
+                    for text, found in zip(texts[part], rows, strict=True)
+                ])
 
     name = F.coalesce(F.col(id_col).cast("string"), F.lit(""))
     return docs.withColumn("samples", sampled(text_or_empty(text_col), name))
