@@ -32,6 +32,7 @@ LOCAL_DEPTH = 2
 END = b"\xff"  # ends a text and stands before it; no UTF-8 text holds this byte
 SMOOTHING = 0.1
 _BYTES_AT_ONCE = 1 << 21
+_ODD = np.int64(-7046029254386353131)
 
 
 def grams(text: bytes, depth: int = DEPTH) -> Iterator[np.ndarray]:
@@ -230,6 +231,32 @@ def estimates(counts: DataFrame, depth: int = DEPTH) -> DataFrame:
     return grams_of.applyInArrow(values, "key long, value double")
 
 
+class _Values:
+    """Values by gram, found from a table of the first place of each leading part of a hash."""
+
+    _BITS = 22
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        hashed = keys * _ODD
+        order = np.argsort(hashed)
+        self.hashed, self.values = hashed[order], values[order]
+        first = np.searchsorted(self._slot(self.hashed), np.arange(1 << self._BITS))
+        self.first = np.minimum(first, max(0, len(keys) - 1)).astype(np.int32)
+
+    def _slot(self, hashed: np.ndarray) -> np.ndarray:
+        return (hashed >> 64 - self._BITS) + (1 << self._BITS - 1)
+
+    def total(self, keys: np.ndarray) -> float:
+        """Sum of the values of ``keys``, which must all be known."""
+        hashed = keys * _ODD
+        at = self.first[self._slot(hashed)]
+        other = np.flatnonzero(self.hashed[at] != hashed)
+        while len(other):
+            at[other] += 1
+            other = other[self.hashed[at[other]] != hashed[other]]
+        return float(self.values[at].sum())
+
+
 class _Places(dict):
     """Place of each word's key among the sorted ``keys``, looked up once a word."""
 
@@ -250,14 +277,15 @@ def _scored(blocks: DataFrame, answers: DataFrame, depth: int) -> DataFrame:
     def of(block: pa.Table, found: pa.Table) -> pa.Table:
         order = np.argsort(found["key"].to_numpy())
         keys, values, seen = (found[c].to_numpy()[order] for c in ("key", "value", "known"))
-        places, rows = _Places(keys), []
+        grams_from = np.searchsorted(keys, 0)
+        of_grams, places, rows = _Values(keys[grams_from:], values[grams_from:]), _Places(keys), []
         ids, held_out, texts = (block[c][0].as_py() for c in ("ids", "held", "texts"))
         whole = zstandard.ZstdDecompressor().decompressobj().decompress(texts)
         for name, held, text in zip(ids, held_out, whole.split(END)[:-1], strict=True):
             words = text.split()
             words.append(b"")
             at = np.fromiter(map(places.__getitem__, words), np.int64, len(words))
-            score = sum(float(values[np.searchsorted(keys, np.sort(part))].sum()) for part in grams(text, depth))
+            score = sum(map(of_grams.total, grams(text, depth)))
             rows.append((name, held, len(text), len(words), int(seen[at].sum()), float(values[at].sum()), score))
         columns = dict(zip(names, map(list, zip(*rows, strict=True)), strict=True))
         columns["doc_id"] = pa.array(columns["doc_id"], block.schema.field("ids").type.value_type)
