@@ -24,9 +24,9 @@ class Sparse:
     @classmethod
     def of_lists(cls, lists: list[np.ndarray], columns: int) -> Sparse:
         """Rows that have the value 1 in the listed columns."""
-        row = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
-        column = np.concatenate([np.empty(0, np.int64), *lists]).astype(np.int64)
-        return cls(row, column, np.ones(len(row)), len(lists), columns)
+        row = np.repeat(np.arange(len(lists), dtype=np.int32), [len(x) for x in lists])
+        column = np.concatenate([np.empty(0, np.int32), *lists]).astype(np.int32)
+        return cls(row, column, np.ones(len(row), np.float32), len(lists), columns)
 
     def take(self, rows: np.ndarray) -> Sparse:
         """The rows where ``rows`` is true."""

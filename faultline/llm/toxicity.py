@@ -23,6 +23,7 @@ SAMPLE_ROWS = 20_000
 FOLDS = 3
 # A word enters a classifier if it tells this much about the label (a chi-square of one degree).
 LEAST_RATIO = 16.0
+LEAST_ROWS = 4
 PENALTY = 0.02
 THRESHOLD = 0.5
 _WORDS_KEPT = 1 << 18
@@ -99,6 +100,7 @@ def fit_chain(lists: list[np.ndarray], labels: np.ndarray) -> Chain:
     a classifier that did not see that row.
     """
     features, count = Sparse.of_lists(lists, BUCKETS), labels.shape[1]
+    features = features.only(np.bincount(features.column, minlength=BUCKETS) >= LEAST_ROWS)
     fold = np.arange(len(lists)) % FOLDS
     earlier = np.zeros((len(lists), 0))
     chain = Chain(np.zeros((BUCKETS, count), np.float32), np.zeros((count, count)), np.zeros(count))
@@ -135,7 +137,7 @@ def learn(
         "doc_id is not null and not exists(label, x -> x is null)"
     )
     some = some.orderBy(F.xxhash64("doc_id"), "label").limit(sample_rows)
-    columns = F.pandas_udf(lambda texts: pd.Series([columns_of(t) for t in texts]), "array<long>")
+    columns = F.pandas_udf(lambda texts: pd.Series([columns_of(t).astype(np.int32) for t in texts]), "array<int>")
     rows = (
         docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
         .join(F.broadcast(some), "doc_id")
