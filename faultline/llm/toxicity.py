@@ -72,7 +72,7 @@ def _telling(features: Sparse, label: np.ndarray) -> np.ndarray:
     Columns that speak against a label are left out: a long text has many of them, which
     would hide a few abusive words.
     """
-    seen, share = features.counts(np.ones(len(label))), label.mean()
+    seen, share = features.counts(np.ones(len(label))), label.sum() / max(1, len(label))
     yes = features.counts(label.astype(float))
     expected = seen * share
     with np.errstate(divide="ignore", invalid="ignore"):
