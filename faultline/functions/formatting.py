@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# RFC 3339 date-time with 'Z' or a numeric offset, optional fraction.
-RFC3339_PATTERN = r"^\d{4}-\d{2}-\d{2}[Tt]\d{2}:\d{2}:\d{2}(\.\d+)?([Zz]|[+-]\d{2}:\d{2})$"
+# RFC 3339 date-time with 'Z' or a numeric offset below 24:00, optional fraction.
+RFC3339_PATTERN = r"^\d{4}-\d{2}-\d{2}[Tt]\d{2}:\d{2}:\d{2}(\.\d+)?([Zz]|[+-]([01]\d|2[0-3]):[0-5]\d)\z"
 
 # Layout of a UTC time in the text export: "2024-01-02 10:00:00 +0000 UTC".
 EXPORT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss '+0000 UTC'"
@@ -26,20 +26,18 @@ def rfc3339_to_utc(text: str | Column) -> Column:
     """RFC 3339 text ('Z' or +hh:mm/-hh:mm) to a zone-less UTC timestamp in whole seconds.
 
     Independent of the session time zone: the wall-clock part is parsed as-is
-    and the offset is subtracted.  Text that is not RFC 3339 gives NULL.
+    and the offset is subtracted.  Text that is not RFC 3339, or names a date or
+    hour that does not exist, gives NULL.
     """
     t = F.trim(_col(text))
     valid = t.rlike(RFC3339_PATTERN)
-    local = F.to_timestamp_ntz(
-        F.concat(F.substring(t, 1, 10), F.lit(" "), F.substring(t, 12, 8)),
-        F.lit("yyyy-MM-dd HH:mm:ss"),
-    )
+    local = F.concat(F.substring(t, 1, 10), F.lit(" "), F.substring(t, 12, 8)).try_cast("timestamp_ntz")
     zone = F.regexp_extract(t, r"([Zz]|[+-]\d{2}:\d{2})$", 1)
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     offset_seconds = F.when(
         F.upper(zone) == "Z", F.lit(0)
     ).otherwise(
-        sign * (F.substring(zone, 2, 2).cast("int") * 3600 + F.substring(zone, 5, 2).cast("int") * 60)
+        sign * (F.substring(zone, 2, 2).try_cast("int") * 3600 + F.substring(zone, 5, 2).try_cast("int") * 60)
     )
     return F.when(valid, F.timestamp_add("SECOND", -offset_seconds, local))
 

@@ -39,14 +39,20 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def lower_each(text: Column) -> Column:
+    """Lower case character by character: the two letters whose lower case depends on context
+    or takes two characters are replaced first."""
+    return F.lower(F.translate(text, "\u0130\u03a3", "i\u03c3"))
+
+
 def message_head(message: str | Column = "message") -> Column:
     """Lower-cased message cut before the first backslash-n pair; NULL stays NULL."""
-    return F.substring_index(F.lower(_col(message)), ESCAPED_NEWLINE, 1)
+    return F.substring_index(lower_each(_col(message)), ESCAPED_NEWLINE, 1)
 
 
 def message_subject(message: str | Column = "message") -> Column:
     """Lower-cased message cut before the first real line feed."""
-    return F.substring_index(F.lower(_col(message)), "\n", 1)
+    return F.substring_index(lower_each(_col(message)), "\n", 1)
 
 
 def message_text(message: str | Column = "message", scope: str = "message") -> Column:

@@ -45,7 +45,7 @@ def _level(frontier: DataFrame, entries: DataFrame, diff: bool) -> DataFrame:
     """One directory level: the entries under each frontier row, paired new with old.
 
     Each side's entries are looked up against the partitioned entry table and
-    the two sides are lined up by entry name with a full outer hash join.
+    the two sides are lined up by entry name with a full outer join.
     Returns (repo, root_key, path, n_kind, n_obj, o_kind, o_obj) for entries
     that differ between the sides.
     """
@@ -70,8 +70,7 @@ def _level(frontier: DataFrame, entries: DataFrame, diff: bool) -> DataFrame:
         looked = frontier.select("repo", "root_key", "prefix", F.col(tree_col).alias("tree")).join(e, ["repo", "tree"])
         return looked.select(*keys, F.col("kind").alias(f"{tag}_kind"), F.col("obj").alias(f"{tag}_obj"))
 
-    # A hash join lines the sides up by entry name without sorting either.
-    paired = side("new_tree", "n").hint("shuffle_hash").join(side("old_tree", "o"), keys, "full_outer")
+    paired = side("new_tree", "n").join(side("old_tree", "o"), keys, "full_outer")
     same = F.col("n_kind").eqNullSafe(F.col("o_kind")) & F.col("n_obj").eqNullSafe(F.col("o_obj"))
     return paired.where(~same).select(
         "repo", "root_key", F.concat("prefix", "entry_name").alias("path"), "n_kind", "n_obj", "o_kind", "o_obj"
@@ -82,7 +81,6 @@ def walk_trees(
     roots: DataFrame,
     tree_entries: DataFrame,
     diff: bool = True,
-    materialize: bool = True,
     only_repos: DataFrame | None = None,
 ) -> DataFrame:
     """Changes between tree pairs.
@@ -92,10 +90,8 @@ def walk_trees(
     (repo, root_key, name, change, object_hash) with change 'added', 'deleted'
     or 'modified' for blobs (files and symlinks); submodules never appear.
     With ``diff=False`` old trees are ignored and every file is 'added' (a
-    snapshot), which skips the old-side lookup.  With ``materialize`` the
-    result is checkpointed and the per-level caches released (worth it when
-    the result is read more than once); otherwise it stays lazy over cached
-    levels.  ``only_repos`` (a DataFrame with a ``repo`` column) limits the
+    snapshot), which skips the old-side lookup.  The
+    result is checkpointed and the per-level caches are released.  ``only_repos`` (a DataFrame with a ``repo`` column) limits the
     entry table to those repositories when the roots cover only a few.
     """
     spark = roots.sparkSession
@@ -142,10 +138,6 @@ def walk_trees(
     out = outputs[0]
     for o in outputs[1:]:
         out = out.unionByName(o)
-    if not materialize:
-        return out
-    # Materialise once: callers read the result several times, and the
-    # per-level caches can then be released.
     out = out.checkpoint(eager=True)
     for df in cached:
         df.unpersist()
@@ -164,7 +156,7 @@ def file_snapshot(
     roots = commits.select("repo", F.col("tree_hash").alias("root_key")).distinct().select(
         "repo", "root_key", F.col("root_key").alias("new_tree"), F.lit(None).cast("string").alias("old_tree")
     )
-    files = walk_trees(roots, tree_entries, diff=False, materialize=False, only_repos=only_repos)
+    files = walk_trees(roots, tree_entries, diff=False, only_repos=only_repos)
     files = files.select("repo", "root_key", "name", "object_hash")
     out = commits.withColumnRenamed("tree_hash", "root_key").join(files, ["repo", "root_key"]).select(
         "repo", "commit_hash", "name", "object_hash"

@@ -187,8 +187,14 @@ def bugspot_prediction(spark: SparkSession, root: str) -> DataFrame:
 # ---- raw git tables --------------------------------------------------------
 
 
+def _report_unresolved(spark: SparkSession, repos: DataFrame) -> None:
+    """Write the repositories whose branch does not resolve beside a job's result."""
+    repos.write.parquet(scratch_path(spark, "unresolved"))
+
+
 def branch_heads(spark: SparkSession, root: str) -> DataFrame:
     r = read_raw(spark, root)
+    _report_unresolved(spark, history.unresolved_repositories(r.repositories, r.git_refs))
     return history.branch_heads(r.repositories, r.git_refs)
 
 
@@ -294,12 +300,16 @@ def commit_gap_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_history(spark: SparkSession, root: str, max_commits: int = 1000) -> DataFrame:
     store = _working_store(spark, root)
-    return ingest.ingest_history(spark, read_raw(spark, root), store, max_commits).commits
+    result = ingest.ingest_history(spark, read_raw(spark, root), store, max_commits)
+    _report_unresolved(spark, result.unresolved)
+    return result.commits
 
 
 def incremental_refresh(spark: SparkSession, root: str, max_commits: int = 1000) -> DataFrame:
     store = _working_store(spark, root)
-    return ingest.incremental_refresh(spark, read_raw(spark, root), store, max_commits).commits
+    result = ingest.incremental_refresh(spark, read_raw(spark, root), store, max_commits)
+    _report_unresolved(spark, result.unresolved)
+    return result.commits
 
 
 def history_store_write(spark: SparkSession, root: str) -> DataFrame:

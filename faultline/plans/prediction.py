@@ -22,7 +22,7 @@ from pyspark.ml.functions import vector_to_array
 
 from faultline.functions import messages as M
 from faultline.functions.formatting import epoch_seconds
-from faultline.operators.ranking import top_per_group
+from faultline.operators.ranking import position_within
 
 FEATURES = ("commits", "fixes", "fix_ratio", "recent_fix_score")
 
@@ -80,15 +80,18 @@ def score(assembler, model, features: DataFrame) -> DataFrame:
     )
 
 
-def bugspot_prediction(commits: DataFrame, file_paths: DataFrame, limit: int = 10) -> DataFrame:
-    """Per repository, the ``limit`` files most likely to get a fix next."""
+def bugspot_prediction(commits: DataFrame, file_paths: DataFrame, limit: int | None = None) -> DataFrame:
+    """Per repository, every file by its chance to get a fix next, or the first ``limit`` of them."""
     train = training_set(commits, file_paths)
     assembler, model = fit(train)
     events = file_events(commits, file_paths)
     window = events.groupBy("repo").agg(F.min("t").alias("lo"), F.max("t").alias("hi"))
     current = _features(events, window)
     scored = score(assembler, model, current)
-    top = top_per_group(scored, ["repo"], [F.col("fix_probability").desc(), F.col("filename").asc()], limit, name="rank")
+    top = position_within(scored, ["repo"], [F.col("fix_probability").desc(), F.col("filename").asc()])
+    top = top.withColumnRenamed("position", "rank")
+    if limit is not None:
+        top = top.where(F.col("rank") <= limit)
     return top.select(
         "repo",
         "filename",

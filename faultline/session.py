@@ -34,12 +34,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this is set by the deployment and must be visible to every
-    executor.  Only when it is unset (a local test session) a fresh local
-    folder is created and registered.  Registers the folder for
+    executor; without it this raises an error.  A local session without it
+    gets a fresh local folder.  Registers the folder for
     ``DataFrame.checkpoint`` once per session.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="faultline-")
         spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:

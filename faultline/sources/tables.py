@@ -11,11 +11,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from faultline import schemas
 
 
+# Marks the only row of a stored repository that has no rows in a table.
+NO_ROWS = "no_rows"
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -38,12 +44,13 @@ def read_table(spark: SparkSession, root: str, name: str, missing_ok: bool = Fal
     if missing_ok and not _path_exists(spark, path):
         return spark.createDataFrame([], schema)
     try:
-        df = spark.read.schema(schema).parquet(path)
+        stored = name in schemas.STORE_TABLES
+        df = spark.read.schema(StructType([*schema, StructField(NO_ROWS, BooleanType())]) if stored else schema).parquet(path)
     except AnalysisException:
         if missing_ok:
             return spark.createDataFrame([], schema)
         raise
-    return df.select(*schema.fieldNames())
+    return (df.where(F.col(NO_ROWS).isNull()) if stored else df).select(*schema.fieldNames())
 
 
 @dataclass(frozen=True)

@@ -28,4 +28,7 @@ def test_report_shape(spark, data_dir):
     per_repo = {}
     for r in rows:
         per_repo.setdefault(r["repo"], []).append(r["rank"])
-    assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 10 for v in per_repo.values())
+    assert all(sorted(v) == list(range(1, len(v) + 1)) for v in per_repo.values())
+    assert len(rows) == store.file_paths.join(store.commits.select("repo", F.col("hash").alias("commit_hash")), ["repo", "commit_hash"]).select("repo", "name").distinct().count()
+    top = prediction.bugspot_prediction(store.commits, store.file_paths, limit=3).collect()
+    assert {(r["repo"], r["filename"]) for r in top} == {(r["repo"], r["filename"]) for r in rows if r["rank"] <= 3}
