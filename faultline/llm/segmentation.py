@@ -207,8 +207,10 @@ class _Search:
 
     units: np.ndarray
     seed: int
-    found: list = field(default_factory=list)  # (edges, log-probability)
-    nodes: list = field(default_factory=list)  # (-value, segmentation it branches off, step, edges taken there)
+    found: list = field(default_factory=list)  # (edges, log-probability before each and of all)
+    # (-value, segmentation, step, taken): all that branch off a segmentation from a step on,
+    # but for the (step, edge) branches already taken.
+    nodes: list = field(default_factory=list)
 
     def draws(self, purpose: int, steps: np.ndarray | int = 0) -> np.ndarray:
         """Random numbers for ``purpose`` in the present round."""
@@ -217,54 +219,72 @@ class _Search:
 
 @dataclass
 class _Node:
-    """An opened node: the edges all its segmentations begin with, the last of them new."""
+    """An opened node: its best value and the edges with which its best segmentation begins."""
 
     search: _Search
     value: float
     path: np.ndarray
-    step: int
-    taken: tuple
+
+
+def _branches(search: _Search, lattice: Lattice, number: int, step: int, taken: tuple) -> np.ndarray:
+    """Per step of a segmentation, the log-probability of what branches off there and isn't taken."""
+    path, before = search.found[number]
+    places = lattice.start[path[step:]]
+    left, used = 1 - lattice.chance[path[step:]], np.ones(len(places), np.int64)
+    for at, edge in taken:
+        left[at - step] -= lattice.chance[edge]
+        used[at - step] += 1
+    more = lattice.first[places + 1] - lattice.first[places] > used
+    return np.where(more, before[step:-1] + np.log(np.maximum(left, 1e-300)), -np.inf)
+
+
+def _add(search: _Search, lattice: Lattice, value: float, number: int, step: int, taken: tuple, purpose: int) -> None:
+    """Add a node with a random best value below ``value``, unless nothing is left in it."""
+    path, before = search.found[number]
+    if step >= len(path):
+        return
+    left = 1 - np.exp(before[-1] - before[step])
+    left -= sum(np.exp(before[at] - before[step]) * lattice.chance[edge] for at, edge in taken)
+    if left > 1e-6:
+        mass = before[step] + np.log(left)
+    else:  # too little to tell by subtraction
+        mass = np.logaddexp.reduce(_branches(search, lattice, number, step, taken))
+    if mass > -np.inf:
+        best = -np.logaddexp(-value, np.log(-np.log(search.draws(purpose)[0])) - mass)
+        heapq.heappush(search.nodes, (-float(best), number, step, taken))
 
 
 def _open(search: _Search, lattice: Lattice) -> _Node | None:
     """The node with the best segmentation not yet found."""
     if not search.found:
-        return _Node(search, float(-np.log(-np.log(search.draws(0x1F)[0]))), np.empty(0, np.int64), 0, ())
+        return _Node(search, float(-np.log(-np.log(search.draws(0x1F)[0]))), np.empty(0, np.int64))
     if not search.nodes:
         return None
-    value, parent, step, taken = heapq.heappop(search.nodes)
-    edges = search.found[parent][0]
-    place = lattice.start[edges[step]]
-    rest = np.setdiff1d(np.arange(lattice.first[place], lattice.first[place + 1]), taken)
+    value, number, step, taken = heapq.heappop(search.nodes)
+    path, mass = search.found[number][0], _branches(search, lattice, number, step, taken)
+    share = np.cumsum(np.exp(mass - mass.max()))
+    at = step + int(np.searchsorted(share, search.draws(0x3F00)[0] * share[-1]))
+    place = lattice.start[path[at]]
+    used = [path[at], *(edge for s, edge in taken if s == at)]
+    rest = np.setdiff1d(np.arange(lattice.first[place], lattice.first[place + 1]), used)
     share = np.cumsum(lattice.chance[rest])
-    edge = rest[min(np.searchsorted(share, search.draws(0x2F0)[0] * share[-1]), len(rest) - 1)]
-    return _Node(search, -value, np.append(edges[:step], edge), step, taken)
+    edge = int(rest[min(np.searchsorted(share, search.draws(0x2F0)[0] * share[-1]), len(rest) - 1)])
+    _add(search, lattice, -value, number, step, (*taken, (at, edge)), 0x5F0000)
+    return _Node(search, -value, np.append(path[:at], edge))
 
 
-def _close(node: _Node, lattice: Lattice, path: np.ndarray, samples: int) -> None:
-    """Keep the segmentation ``path`` and add the nodes that branch off it, each with its best value."""
-    search, step = node.search, node.step
+def _close(node: _Node, lattice: Lattice, path: np.ndarray) -> None:
+    """Keep the segmentation ``path`` and add what branches off it beyond the node's own edges."""
     before = np.concatenate([[0.0], np.cumsum(lattice.log_chance[path])])
-    if step < len(path):
-        taken = (*node.taken, int(path[step]))
-        places, used = lattice.start[path[step:]], np.ones(len(path) - step)
-        left, used[0] = 1 - lattice.chance[path[step:]], len(taken)
-        left[0] = 1 - lattice.chance[list(taken)].sum()
-        steps = np.flatnonzero(lattice.first[places + 1] - lattice.first[places] > used)
-        mass = before[step + steps] + np.log(np.maximum(left[steps], 1e-300))
-        wait = np.log(-np.log(search.draws(0x3F00, steps))) - mass
-        values = -np.logaddexp(-node.value, wait)
-        best = np.argpartition(-values, samples)[: samples + 1] if len(values) > samples + 1 else range(len(values))
-        for i in best:
-            own = taken if steps[i] == 0 else (int(path[step + steps[i]]),)
-            heapq.heappush(search.nodes, (-float(values[i]), len(search.found), int(step + steps[i]), own))
-    search.found.append((path, float(before[-1])))
+    node.search.found.append((path, before))
+    _add(node.search, lattice, node.value, len(node.search.found) - 1, len(node.path), (), 0x7F000000)
 
 
 def _results(search: _Search, lattice: Lattice) -> list[tuple[np.ndarray, float, float]]:
     """Pieces, log-probability and log of the chance to be among the samples, given the best one left out."""
     results, limit = [], -search.nodes[0][0] if search.nodes else -np.inf
-    for path, chance in search.found:
+    for path, before in search.found:
+        chance = float(before[-1])
         gap = chance - limit
         included = gap if gap < -30 else float(np.log(-np.expm1(-np.exp(min(gap, 700)))))
         results.append((lattice.pieces(path), chance, included))
@@ -297,7 +317,7 @@ def sample_texts(texts: list[str], names: list[str], words: Vocabulary, samples:
         edges, count = _walk(lattice, units, place, seeds, number)
         cuts = np.concatenate([[0], np.cumsum(count)])
         for node, begin, end in zip(nodes, begins, ends, strict=True):
-            _close(node, lattice, np.concatenate([node.path, edges[cuts[begin] : cuts[end]]]), samples)
+            _close(node, lattice, np.concatenate([node.path, edges[cuts[begin] : cuts[end]]]))
     return [_results(search, lattice) for search in searches]
 
 
