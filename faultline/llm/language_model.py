@@ -101,7 +101,7 @@ class _Block:
         words = np.fromiter(map(word_key, self.words), np.int64, len(self.words))
         seen = np.fromiter(self.words.values(), np.int64, len(words))
         columns = {
-            "block": pa.array([uuid.uuid4().hex]),
+            "block": pa.array([uuid.uuid4().int >> 65]),
             "ids": pa.array([self.ids], pa.list_(id_type)),
             "held": pa.array([self.held]),
             "texts": pa.array([b"".join(self.texts) + self.packer.flush()]),
@@ -127,7 +127,7 @@ def _blocks(docs: DataFrame, depth: int) -> DataFrame:
             yield block.row(id_type)
 
     schema = T.StructType([
-        T.StructField("block", T.StringType()),
+        T.StructField("block", T.LongType()),
         T.StructField("ids", T.ArrayType(docs.schema["doc_id"].dataType)),
         T.StructField("held", T.ArrayType(T.BooleanType())),
         T.StructField("texts", T.BinaryType()),
