@@ -1,27 +1,17 @@
 """From raw git tables to stored history: heads, reachability, the commit cap.
 
-Branch resolution and the commit cap are joins and a per-group limit.  The walk
-from a head through the parent graph is the one step the built-in operators
-cannot express cheaply at depth (histories are thousands of levels deep, so a
-join per level means thousands of jobs).  Repositories of ordinary size are
-walked by a grouped pandas function per repository, which receives only the
-repository's parent edges as pairs of hashes, encodes them to integers and
-runs a vectorised breadth-first search; trees, messages and file rows never
-pass through it.  Repositories whose edges exceed a memory bound are searched
-exactly with one distributed join per level instead.
+Branch resolution and the commit cap are joins and a per-group limit; the walk
+from a head through the parent graph is in :mod:`faultline.operators.graph`.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.formatting import rfc3339_to_utc
+from faultline.operators.graph import BLOCK_COMMITS, least_values
 from faultline.operators.ranking import top_per_group
-from faultline.session import checkpoint_root
 
 HEADS_PREFIX = "refs/heads/"
 DEFAULT_BRANCH = "main"
@@ -103,128 +93,23 @@ def unresolved_repositories(repositories: DataFrame, git_refs: DataFrame) -> Dat
     )
 
 
-_WALK_SCHEMA = "repo string, hash string, depth int"
-
-
-def _walk(edges: pd.DataFrame, heads: pd.DataFrame) -> pd.DataFrame:
-    """Breadth-first search from the head over child -> parent edges of one repository."""
-    if heads.empty:
-        return pd.DataFrame({"repo": [], "hash": [], "depth": []})
-    repo = heads["repo"].iloc[0]
-    head = heads["hash"].iloc[0]
-    n_edges = len(edges)
-    codes, uniques = pd.factorize(
-        pd.concat([edges["hash"], edges["parent_hash"], pd.Series([head])], ignore_index=True)
-    )
-    child = codes[:n_edges]
-    parent = codes[n_edges : 2 * n_edges]
-    start = codes[-1]
-    n_nodes = len(uniques)
-    order = np.argsort(child, kind="stable")
-    child_sorted = child[order]
-    parent_sorted = parent[order]
-    node_ids = np.arange(n_nodes)
-    lo = np.searchsorted(child_sorted, node_ids, side="left")
-    hi = np.searchsorted(child_sorted, node_ids, side="right")
-    depth = np.full(n_nodes, -1, dtype=np.int64)
-    depth[start] = 0
-    frontier = np.array([start], dtype=np.int64)
-    level = 0
-    while frontier.size:
-        counts = hi[frontier] - lo[frontier]
-        total = int(counts.sum())
-        if total == 0:
-            break
-        # Positions lo[f] .. hi[f]-1 for every frontier node f, vectorised.
-        offsets = np.repeat(lo[frontier] - np.cumsum(counts) + counts, counts) + np.arange(total)
-        nxt = np.unique(parent_sorted[offsets])
-        nxt = nxt[depth[nxt] < 0]
-        level += 1
-        depth[nxt] = level
-        frontier = nxt
-    reached = np.nonzero(depth >= 0)[0]
-    return pd.DataFrame(
-        {"repo": repo, "hash": np.asarray(uniques)[reached], "depth": depth[reached].astype("int32")}
-    )
-
-
-def _walk_with_joins(heads: DataFrame, edges: DataFrame, checkpoint_every: int = 16) -> DataFrame:
-    """Breadth-first search as Spark joins, one level per iteration.
-
-    Exact and fully distributed: the edge table is partitioned on (repo, hash)
-    once, and each level joins only the new frontier against it and drops
-    commits already seen.  Used for repositories too large for one task; a
-    history thousands of levels deep costs as many small jobs.
-    """
-    spark = heads.sparkSession
-    checkpoint_root(spark)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parted = edges.repartition(n, "repo", "hash").persist(StorageLevel.MEMORY_AND_DISK)
-    visited = heads.select("repo", "hash", F.lit(0).alias("depth")).checkpoint(eager=True)
-    frontier = visited
-    parts = [visited]
-    level = 0
-    while True:
-        level += 1
-        reached = (
-            frontier.select("repo", "hash")
-            .join(parted, ["repo", "hash"])
-            .select("repo", F.col("parent_hash").alias("hash"))
-            .distinct()
-            .join(visited.select("repo", "hash"), ["repo", "hash"], "left_anti")
-            .withColumn("depth", F.lit(level))
-            .checkpoint(eager=True)
-        )
-        if reached.isEmpty():
-            break
-        parts.append(reached)
-        visited = visited.unionByName(reached)
-        if level % checkpoint_every == 0:
-            visited = visited.checkpoint(eager=True)
-        frontier = reached
-    parted.unpersist()
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("repo", "hash", F.col("depth").cast("int").alias("depth"))
-
-
 def reachable_commits(
     repositories: DataFrame,
     git_refs: DataFrame,
     commit_log: DataFrame,
     commit_parents: DataFrame,
-    max_walk_edges: int = 20_000_000,
+    block_commits: int = BLOCK_COMMITS,
 ) -> DataFrame:
     """All commits in the log reachable from each repository's head, with depth.
 
     ``depth`` is the fewest parent edges from the head (0 for the head).  Merges
     are followed through every parent; parents outside the log are not
-    returned.  Repositories with at most ``max_walk_edges`` parent edges are
-    walked in one task each (integer-encoded hash pairs, about 100 bytes per
-    edge); larger ones take the distributed level-by-level search.
+    returned.  Each task walks up to ``block_commits`` neighbouring commits.
     """
-    heads = branch_heads(repositories, git_refs).select("repo", "hash")
-    edges = (
-        commit_parents.select("repo", "hash", "parent_hash")
-        .dropDuplicates()
-        .join(heads.select("repo"), "repo", "left_semi")
-    )
-    # One row per repository over the bound: a small, materialised list.
-    large = (
-        edges.groupBy("repo").agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > max_walk_edges)
-        .select("repo")
-        .checkpoint(eager=True)
-    )
-    small_edges = edges.join(large, "repo", "left_anti")
-    small_heads = heads.join(large, "repo", "left_anti")
-    walked = small_edges.groupBy("repo").cogroup(small_heads.groupBy("repo")).applyInPandas(_walk, _WALK_SCHEMA)
-    if not large.isEmpty():
-        big = _walk_with_joins(heads.join(large, "repo", "left_semi"), edges.join(large, "repo", "left_semi"))
-        walked = walked.unionByName(big)
+    heads = branch_heads(repositories, git_refs).select("repo", "hash", F.lit(0).alias("value"))
+    walked = least_values(heads, commit_log, commit_parents, 1, block_commits)
     known = commit_log.select("repo", "hash").distinct()
-    return walked.join(known, ["repo", "hash"], "left_semi")
+    return walked.join(known, ["repo", "hash"], "left_semi").select("repo", "hash", F.col("value").cast("int").alias("depth"))
 
 
 def recent_commits(

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultline.operators.history import commit_records, distinct_commits
+from faultline.operators.ranking import top_per_group
 from faultline.session import checkpoint_root
 
 _CHECKPOINT_EVERY = 4
@@ -236,23 +237,31 @@ def co_changed_files(
 ) -> DataFrame:
     """Pairs of paths changed together in at least ``min_commits`` commits.
 
-    A pair can share at most as many commits as its less-changed file has, so
-    files changed in fewer than ``min_commits`` commits are dropped before
-    pairing; this is exact and removes most files of one-off bulk commits.
-    The self-join is on (repo, commit_hash); skewed commits are split by the
-    adaptive skew-join handling.
+    Files changed in fewer commits are dropped before pairing.  The ``min_commits`` - 1
+    widest commits of a repository are set aside, so that a bulk import is never paired with
+    itself: a pair that counts must also occur in another commit.  Pairs come from those
+    others, and the commits set aside are then added to the pairs that they hold.
     """
     changes = changed_files(commit_log, commit_parents, tree_entries).select("repo", "commit_hash", "name").distinct()
     often = changes.groupBy("repo", "name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_commits)
-    kept = changes.join(often.select("repo", "name"), ["repo", "name"], "left_semi")
-    a = kept.select("repo", "commit_hash", F.col("name").alias("file_a"))
-    b = kept.select("repo", "commit_hash", F.col("name").alias("file_b"))
+    kept = changes.join(often.select("repo", "name"), ["repo", "name"], "left_semi").checkpoint()
+    widths = kept.groupBy("repo", "commit_hash").agg(F.count(F.lit(1)).alias("n"))
+    widest = top_per_group(widths, ["repo"], [F.col("n").desc(), F.col("commit_hash")], min_commits - 1)
+    others = kept.join(widest, ["repo", "commit_hash"], "left_anti")
+    a = others.select("repo", "commit_hash", F.col("name").alias("file_a"))
+    b = others.select("repo", "commit_hash", F.col("name").alias("file_b"))
     pairs = a.join(b, ["repo", "commit_hash"]).where(F.col("file_a") < F.col("file_b"))
-    return (
-        pairs.groupBy("repo", "file_a", "file_b")
-        .agg(F.count(F.lit(1)).alias("co_commits"))
-        .where(F.col("co_commits") >= min_commits)
-    )
+    pairs = pairs.groupBy("repo", "file_a", "file_b").agg(F.count(F.lit(1)).alias("n"))
+    # At most min_commits - 1 commits for each file.
+    wide = kept.join(widest, ["repo", "commit_hash"], "left_semi")
+    wide = wide.groupBy("repo", "name").agg(F.collect_list("commit_hash").alias("wide"))
+    for side in ("a", "b"):
+        held = wide.select("repo", F.col("name").alias(f"file_{side}"), F.col("wide").alias(f"wide_{side}"))
+        pairs = pairs.join(held, ["repo", f"file_{side}"], "left")
+    none = F.array().cast("array<string>")
+    both = F.size(F.array_intersect(F.coalesce("wide_a", none), F.coalesce("wide_b", none)))
+    pairs = pairs.select("repo", "file_a", "file_b", (F.col("n") + both).alias("co_commits"))
+    return pairs.where(F.col("co_commits") >= min_commits)
 
 
 def missing_trees(commit_log: DataFrame, tree_entries: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.operators import checks, export, history, scoring, trees, words
+from faultline.operators import checks, defects, export, history, scoring, trees, words
 from faultline.plans import ingest, prediction
 from faultline.plans.sql import history_sql as run_history_sql
 from faultline.session import scratch_path
@@ -58,6 +58,13 @@ def export_rows(spark: SparkSession, root: str) -> DataFrame:
     return export.export_rows(s.commits, s.file_paths)
 
 
+def custom_keyword_export(
+    spark: SparkSession, root: str, keywords=("revert", "fixes"), match: str = "word", scope: str = "subject"
+) -> DataFrame:
+    s = _store(spark, root)
+    return export.export_rows(s.commits, s.file_paths, keywords=keywords, match=match, scope=scope)
+
+
 def export_text(spark: SparkSession, root: str) -> DataFrame:
     s = _store(spark, root)
     path = scratch_path(spark, "export-text")
@@ -261,6 +268,20 @@ def export_rows_changed_files(spark: SparkSession, root: str) -> DataFrame:
     return export.export_rows_changed_files(r.commit_log, r.commit_parents, r.tree_entries)
 
 
+def bugspot_backtest(spark: SparkSession, root: str) -> DataFrame:
+    r = read_raw(spark, root)
+    return defects.bugspot_backtest(r.commit_log, r.commit_parents, r.tree_entries)
+
+
+def release_fixes(spark: SparkSession, root: str) -> DataFrame:
+    r = read_raw(spark, root)
+    return defects.release_fixes(r.git_refs, r.commit_log, r.commit_parents)
+
+
+def fix_latency(spark: SparkSession, root: str) -> DataFrame:
+    return defects.fix_latency(read_table(spark, root, "commit_log"), read_table(spark, root, "commit_notes"))
+
+
 def missing_trees(spark: SparkSession, root: str) -> DataFrame:
     r = read_raw(spark, root)
     return trees.missing_trees(r.commit_log, r.tree_entries)

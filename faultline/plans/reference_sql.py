@@ -557,6 +557,60 @@ SELECT c.repo, c.hash,
 FROM c WHERE NOT EXISTS (SELECT 1 FROM reach r WHERE r.repo = c.repo AND r.hash = c.hash)
 """
 
+CUSTOM_KEYWORD_EXPORT_SQL = EXPORT_ROWS_SQL.replace(
+    _EXPORT, f"coalesce(len(list_intersect(regexp_extract_all({_SUBJECT}, '[a-z]+'), ['revert','fixes'])) > 0, false)"
+)
+
+BUGSPOT_BACKTEST_SQL = f"""
+WITH RECURSIVE {_CHANGED.strip()},
+c AS (SELECT repo, hash, CAST(year(any_value({_UTC})) AS INTEGER) AS year FROM commit_log
+      GROUP BY repo, hash HAVING bool_or({_WORD_FIX})),
+f AS (SELECT DISTINCT c.repo, c.year, c.hash, x.name FROM c JOIN changed x ON x.repo = c.repo AND x.commit_hash = c.hash),
+y AS (SELECT repo, year, count(DISTINCT name) AS fixed_files FROM f GROUP BY repo, year),
+past AS (SELECT y.repo, y.year, f.name, count(*) AS n FROM y JOIN f ON f.repo = y.repo AND f.year < y.year
+         GROUP BY y.repo, y.year, f.name),
+best AS (SELECT *, row_number() OVER (PARTITION BY repo, year ORDER BY n DESC, name) AS rn FROM past)
+SELECT b.repo, b.year, count(*) AS forecast_files, any_value(y.fixed_files) AS fixed_files,
+       count(*) FILTER (WHERE (b.repo, b.year, b.name) IN (SELECT repo, year, name FROM f)) AS hits,
+       count(*) FILTER (WHERE (b.repo, b.year, b.name) IN (SELECT repo, year, name FROM f)) / count(*) AS hit_rate
+FROM best b JOIN y ON y.repo = b.repo AND y.year = b.year WHERE b.rn <= 10 GROUP BY b.repo, b.year
+"""
+
+RELEASE_FIXES_SQL = f"""
+WITH RECURSIVE c AS (
+  SELECT repo, hash, any_value({_UTC}) AS ts, bool_or({_EXPORT}) AS is_fix FROM commit_log GROUP BY repo, hash),
+r AS (SELECT *, row_number() OVER (PARTITION BY repo ORDER BY released_at, ref) AS n FROM (
+  SELECT DISTINCT g.repo, g.ref, g.hash, c.ts AS released_at FROM git_refs g
+  JOIN c ON c.repo = g.repo AND c.hash = g.hash WHERE starts_with(g.ref, 'refs/tags/'))),
+walk AS (
+  SELECT repo, n, hash FROM r
+  UNION
+  SELECT p.repo, w.n, p.parent_hash FROM walk w JOIN commit_parents p ON p.repo = w.repo AND p.hash = w.hash),
+shipped AS (SELECT repo, hash, min(n) AS n FROM walk GROUP BY repo, hash)
+SELECT r.repo, r.ref, r.hash, r.released_at, count(c.hash) AS commits, count(*) FILTER (WHERE c.is_fix) AS fixes
+FROM r LEFT JOIN shipped s ON s.repo = r.repo AND s.n = r.n LEFT JOIN c ON c.repo = s.repo AND c.hash = s.hash
+GROUP BY r.repo, r.ref, r.hash, r.released_at
+"""
+
+# An underscore separates words, but not for the pattern's word boundary.
+FIX_LATENCY_SQL = rf"""
+WITH texts AS (SELECT repo, hash, message AS t FROM commit_log UNION SELECT repo, hash, note FROM commit_notes),
+named AS (
+  SELECT DISTINCT repo, hash, unnest(regexp_extract_all(replace(lower(t), '_', '-'),
+    '\b(?:fix|fixes|fixed|revert|reverts|reverted):?\s+(?:commit\s+)?([0-9a-f]{{7,40}})\b', 1)) AS name FROM texts),
+c AS (SELECT repo, hash, any_value({_UTC}) AS ts FROM commit_log GROUP BY repo, hash),
+meant AS (SELECT n.repo, n.name, min(c.hash) AS hash FROM (SELECT DISTINCT repo, name FROM named) n
+          JOIN c ON c.repo = n.repo AND substr(c.hash, 1, 7) = substr(n.name, 1, 7) AND starts_with(c.hash, n.name)
+          GROUP BY n.repo, n.name HAVING count(*) = 1),
+lives AS (
+  SELECT m.repo, m.hash, min(epoch(a.ts) - epoch(b.ts)) AS s
+  FROM named n JOIN meant m ON m.repo = n.repo AND m.name = n.name
+  JOIN c a ON a.repo = n.repo AND a.hash = n.hash JOIN c b ON b.repo = m.repo AND b.hash = m.hash
+  WHERE a.ts > b.ts GROUP BY m.repo, m.hash)
+SELECT repo, count(*) AS fixed_commits, avg(s) AS mean_seconds, quantile_cont(s, 0.5) AS median_seconds
+FROM lives GROUP BY repo
+"""
+
 REFERENCE_SQL = {
     "bugspots": BUGSPOTS_SQL,
     "bugspots_all_files": BUGSPOTS_ALL_FILES_SQL,
@@ -610,4 +664,8 @@ REFERENCE_SQL = {
     "export_typed": EXPORT_TYPED_SQL,
     "export_text": EXPORT_TEXT_SQL,
     "unreachable_commits": UNREACHABLE_COMMITS_SQL,
+    "custom_keyword_export": CUSTOM_KEYWORD_EXPORT_SQL,
+    "bugspot_backtest": BUGSPOT_BACKTEST_SQL,
+    "release_fixes": RELEASE_FIXES_SQL,
+    "fix_latency": FIX_LATENCY_SQL,
 }

@@ -30,6 +30,7 @@ COMMIT_PARENTS = StructType(
     _strings("repo", "hash", "parent_hash") + [StructField("parent_index", IntegerType(), True)]
 )
 TREE_ENTRIES = StructType(_strings("repo", "tree_hash", "entry_name", "kind", "mode", "object_hash"))
+COMMIT_NOTES = StructType(_strings("repo", "hash", "note"))
 
 # The history store: one partition per repository.
 COMMITS = StructType(
@@ -51,6 +52,7 @@ STORE_TABLES = {
     "file_paths": FILE_PATHS,
     "collaborators": COLLABORATORS,
 }
+TABLES = {**RAW_TABLES, **STORE_TABLES, "commit_notes": COMMIT_NOTES}
 
 # Results.
 BUGSPOTS = StructType(

@@ -39,7 +39,7 @@ def read_table(spark: SparkSession, root: str, name: str, missing_ok: bool = Fal
     With ``missing_ok`` a missing table reads as an empty DataFrame of the same
     schema instead of raising.
     """
-    schema = {**schemas.RAW_TABLES, **schemas.STORE_TABLES}[name]
+    schema = schemas.TABLES[name]
     path = table_path(root, name)
     if missing_ok and not _path_exists(spark, path):
         return spark.createDataFrame([], schema)

@@ -35,5 +35,5 @@ def sha(text: str) -> str:
 
 
 def frame(spark, rows, name):
-    schema = {**schemas.RAW_TABLES, **schemas.STORE_TABLES}[name]
+    schema = schemas.TABLES[name]
     return spark.createDataFrame(rows, schema)

@@ -2,8 +2,9 @@
 
 import random
 from collections import deque
+from datetime import datetime, timedelta
 
-from faultline.operators import history
+from faultline.operators import defects, history
 from tests.conftest import frame, sha
 
 
@@ -84,25 +85,60 @@ def test_reachability_deep_history_with_merges(spark):
     assert not set(side) & set(got)
 
 
-def test_distributed_search_matches_in_task_walk(spark):
+def _skewed_history(spark, commits=240):
+    """Two repositories with merges, where some commits are dated before their parents."""
     rnd = random.Random(9)
-    repos_rows, refs_rows, log, edges = [], [], [], []
-    for r, n in (("big/one", 80), ("small/two", 20)):
-        hashes = [sha(f"{r}{i}") for i in range(n)]
-        for i in range(1, n):
-            edges.append((r, hashes[i], hashes[i - 1], 0))
+    repos, refs, log, edges = [], [], [], []
+    for repo, n in (("big/one", commits), ("small/two", 20)):
+        hashes = [sha(f"{repo}{i}") for i in range(n)]
+        for i, h in enumerate(hashes):
+            day = max(0, i - 50) if rnd.random() < 0.03 else i
+            at = (datetime(2024, 1, 1) + timedelta(days=day)).isoformat() + "Z"
+            message = "fix it" if i % 3 == 0 else "add it"
+            log.append((repo, h, "t", "A", "a@x", "C", "c@x", "", message, at, at))
+            if i:
+                edges.append((repo, h, hashes[i - 1 - (i % 7 == 0 and i > 1)], 0))
             if i > 3 and rnd.random() < 0.2:
-                edges.append((r, hashes[i], hashes[rnd.randint(0, i - 2)], 1))
-        log += [_log_row(r, h) for h in hashes]
-        repos_rows.append((r, "p", None))
-        refs_rows.append((r, "refs/heads/main", hashes[-1]))
-    args = (
-        frame(spark, repos_rows, "repositories"),
-        frame(spark, refs_rows, "git_refs"),
-        frame(spark, log, "commit_log"),
-        frame(spark, edges, "commit_parents"),
-    )
-    in_task = {(r["repo"], r["hash"], r["depth"]) for r in history.reachable_commits(*args).collect()}
-    # A bound of 50 edges sends only the larger repository (79+ edges) to the distributed search.
-    mixed = {(r["repo"], r["hash"], r["depth"]) for r in history.reachable_commits(*args, max_walk_edges=50).collect()}
-    assert in_task == mixed and len(in_task) == 100
+                edges.append((repo, h, hashes[rnd.randint(0, i - 2)], 1))
+            if i % 9 == 4:
+                refs.append((repo, f"refs/tags/v{i}", h))
+        repos.append((repo, "p", None))
+        refs.append((repo, "refs/heads/main", hashes[-1]))
+    rows = {"repositories": repos, "git_refs": refs, "commit_log": log, "commit_parents": edges}
+    return rows, [frame(spark, r, name) for name, r in rows.items()]
+
+
+def _depths(edges, repo, start):
+    parents = {}
+    for r, child, parent, _ in edges:
+        if r == repo:
+            parents.setdefault(child, []).append(parent)
+    found, queue = {start: 0}, deque([start])
+    while queue:
+        at = queue.popleft()
+        for parent in parents.get(at, []):
+            if parent not in found:
+                found[parent] = found[at] + 1
+                queue.append(parent)
+    return found
+
+
+def test_walk_over_many_blocks_matches_brute_force(spark):
+    rows, tables = _skewed_history(spark)
+    got = {(r["repo"], r["hash"], r["depth"]) for r in history.reachable_commits(*tables, block_commits=40).collect()}
+    heads = [(repo, h) for repo, ref, h in rows["git_refs"] if ref == "refs/heads/main"]
+    assert got == {(repo, h, d) for repo, head in heads for h, d in _depths(rows["commit_parents"], repo, head).items()}
+
+
+def test_commits_ship_in_the_first_release_that_reaches_them(spark):
+    rows, tables = _skewed_history(spark)
+    got = defects.release_fixes(*tables[1:], block_commits=60).collect()
+    times = {(r[0], r[1]): r[-1] for r in rows["commit_log"]}
+    fixes = {(r[0], r[1]) for r in rows["commit_log"] if r[8] == "fix it"}
+    want, shipped = {}, set()
+    tags = [r for r in rows["git_refs"] if r[1].startswith("refs/tags/")]
+    for repo, ref, h in sorted(tags, key=lambda r: (times[r[0], r[2]], r[1])):
+        new = {(repo, c) for c in _depths(rows["commit_parents"], repo, h)} - shipped
+        want[repo, ref] = (len(new), len(new & fixes))
+        shipped |= new
+    assert {(r["repo"], r["ref"]): (r["commits"], r["fixes"]) for r in got} == want
