@@ -38,11 +38,27 @@ def shingles(words: list[str], size: int) -> set[tuple[str, ...]]:
     return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)}
 
 
-def overlap(part: list[str], around: list[str]) -> float:
-    """Share of the part's word shingles found in ``around``; 1 for a part without words."""
+def overlaps(part: list[str], words: list[str], windows: list[tuple[int, int]]) -> list[float]:
+    """Per window of ``words``, the share of the part's word shingles in it; 1 for a part without words.
+
+    Windows are (start, stop) in order.  Where they overlap, words are read once.
+    """
     size = min(SHINGLE_WORDS, len(part))
     wanted = shingles(part, size) if size else set()
-    return len(wanted & shingles(around, size)) / len(wanted) if wanted else 1.0
+    if not wanted:
+        return [1.0] * len(windows)
+    places, found, done = [], [], 0
+    for start, stop in windows:
+        for i in range(max(start, done), stop - size + 1):
+            shingle = tuple(words[i : i + size])
+            if shingle in wanted:
+                places.append(i)
+                found.append(shingle)
+        done = max(done, stop - size + 1)
+    return [
+        len(set(found[bisect_left(places, start) : bisect_left(places, stop - size + 1)])) / len(wanted)
+        for start, stop in windows
+    ]
 
 
 @dataclass
@@ -111,23 +127,31 @@ class Index:
             keys = np.unique(np.concatenate([stride, stride + 1]) * len(self.terms) + np.tile(term, 2))
             passages, starts = np.unique(keys // len(self.terms), return_index=True)
             bounds = np.add.reduceat(self.block_max[keys % len(self.terms)], starts, axis=0).max(axis=1)
+            places: dict[int, dict[int, float]] = defaultdict(dict)  # per item: place, best score there
             # A little slack for sums in single precision.
             for at in passages[bounds >= MIN_SCORE - 1e-3].tolist():
                 passage = ids[max(0, at - 1) * STRIDE : (at + 1) * STRIDE]
                 for piece, score in self.search(np.unique(passage[passage >= 0]).tolist(), MIN_SCORE):
                     item = self.piece_item[piece]
                     place = begin + (at - 1) * STRIDE
-                    if score > best.get(item, (0.0, 0))[0]:
-                        best[item] = (score, place)
-        found = []
-        for item, (score, place) in best.items():
-            name, question, answer = self.items[item]
-            reach = len(question) + len(answer)
-            around = words[max(0, place - reach) : place + 2 * STRIDE + reach]
-            both = overlap(question, around), overlap(answer, around)
-            if min(both) >= MIN_OVERLAP:
-                found.append((name, float(score), *both))
-        return found
+                    places[item][place] = max(score, places[item].get(place, 0.0))
+            for item, scores in places.items():
+                held = self._held(item, words, scores)
+                if held and held[0] > best.get(item, (0.0,))[0]:
+                    best[item] = held
+        return [(self.items[item][0], *held) for item, held in best.items()]
+
+    def _held(self, item: int, words: list[str], scores: dict[int, float]) -> tuple[float, float, float] | None:
+        """Score and overlaps at the best of the places, given in order, around which ``words`` hold the item.
+
+        A short piece of common words scores high in many passages, so no place stands for the others.
+        """
+        _, question, answer = self.items[item]
+        reach = len(question) + len(answer)
+        windows = [(max(0, at - reach), min(len(words), at + 2 * STRIDE + reach)) for at in scores]
+        both = zip(scores.values(), overlaps(question, words, windows), overlaps(answer, words, windows), strict=True)
+        held = [(float(score), q, a) for score, q, a in both if min(q, a) >= MIN_OVERLAP]
+        return max(held, key=lambda h: h[0], default=None)
 
 
 def build_indexes(items: DataFrame, id_col: str, question_col: str, answer_col: str) -> list[Index]:
@@ -213,7 +237,7 @@ def leaks(
 
     Every passage of every document is a query to a BM25 index of the items, which returns
     all items above ``MIN_SCORE``; those whose question and answer both share
-    ``MIN_OVERLAP`` of their five-word shingles with the text around the passage are leaks.
+    ``MIN_OVERLAP`` of their five-word shingles with the text around any such passage are leaks.
 
     Returns rows (doc_id, item_id, score, question_overlap, answer_overlap).  Null and empty
     texts hold no item, and items without words are in no text.  Repeated documents each

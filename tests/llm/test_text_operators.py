@@ -93,6 +93,16 @@ def test_leaks_are_found_and_dropped(spark):
     assert decontamination.drop_leaks(docs, items).count() == len(TEXTS) - 2
 
 
+def test_leak_is_found_behind_passages_that_hold_only_the_items_end(spark):
+    item = [f"item{i}" for i in range(64)] + ["of", "the"]
+    copy = [*item[:20], "changed", *item[21:]]
+    filler = [f"word{i}" for i in range(600)]
+    docs = frame(spark, [(1, " ".join(["of", "the", *filler, *copy])), (2, " ".join(["of", "the", *filler]))])
+    items = spark.createDataFrame([(7, " ".join(item[:40]), " ".join(item[40:]))], "item_id long, question string, answer string")
+    assert [(r["doc_id"], r["item_id"]) for r in decontamination.leaks(docs, items).collect()] == [(1, 7)]
+    assert [r["doc_id"] for r in decontamination.drop_leaks(docs, items).collect()] == [2]
+
+
 def _labelled(spark):
     rows, labels = [], []
     for i in range(600):
