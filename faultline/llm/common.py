@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from faultline.session import checkpoint_root, scratch_path
 
+# A repeated passage of so many words counts however few lines or sentences it has.
+LONG_WORDS = 50
+# Scripts without spaces have a word for every so many bytes.
+WORD_BYTES = 12
+
 
 def text_or_empty(text_col: str) -> Column:
     """The text column, with null read as the empty text."""

@@ -1,4 +1,4 @@
-"""Repeated runs of lines, found by winnowing."""
+"""Repeated runs of lines, found by hashes of short windows of lines."""
 
 from __future__ import annotations
 
@@ -8,52 +8,62 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultline.llm.common import keyed, saved
+from faultline.llm.common import LONG_WORDS, WORD_BYTES, keyed, saved
 
+# Shorter runs count only when they are long in words.
 RUN_LINES = 3
 
 
-def line_keys(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers and hashes of the lines of ``text`` that aren't blank; case and spacing don't count."""
-    lines = [b" ".join(line.lower().split()) for line in text.encode("utf-8", "surrogatepass").split(b"\n")]
+def line_keys(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Numbers, hashes and words of the lines of ``text`` that aren't blank; case and spacing don't count."""
+    lines = [line.lower().split() for line in text.encode("utf-8", "surrogatepass").split(b"\n")]
     at = np.array([i for i, line in enumerate(lines) if line], np.int64)
-    return at, np.fromiter((xxhash.xxh64_intdigest(lines[i]) for i in at), np.uint64, len(at)).view(np.int64)
+    keys = np.fromiter((xxhash.xxh64_intdigest(b" ".join(lines[i])) for i in at), np.uint64, len(at)).view(np.int64)
+    words = (max(len(lines[i]), sum(map(len, lines[i])) // WORD_BYTES) for i in at)
+    return at, keys, np.fromiter(words, np.int64, len(at))
 
 
-def in_runs(equal: np.ndarray, run: int) -> np.ndarray:
-    """Positions inside stretches of at least ``run`` true values."""
+def in_runs(equal: np.ndarray, words: np.ndarray, run: int) -> np.ndarray:
+    """Positions inside stretches of true values that have at least ``run`` lines or ``LONG_WORDS`` words."""
     edges = np.flatnonzero(np.diff(np.concatenate(([0], equal.astype(np.int8), [0]))))
     return np.concatenate(
-        [np.arange(a, b) for a, b in zip(edges[::2], edges[1::2], strict=True) if b - a >= run] or [np.empty(0, np.int64)]
+        [
+            np.arange(a, b)
+            for a, b in zip(edges[::2], edges[1::2], strict=True)
+            if b - a >= run or words[a:b].sum() >= LONG_WORDS
+        ]
+        or [np.empty(0, np.int64)]
     )
 
 
-def fingerprints(keys: np.ndarray, window: int) -> list[tuple[int, int]]:
-    """(window hash, place of the window's smallest line hash) for each window's first occurrence.
+def windows_of(keys: np.ndarray, words: np.ndarray, run: int) -> list[tuple[int, int]]:
+    """(hash, place) of every window of ``run`` lines, and of each shorter one that just reaches ``LONG_WORDS``.
 
-    Equal windows have their minimum at the same offset, so a run of ``window`` equal lines
-    always shares a fingerprint.
+    Every run that counts holds such a window.
     """
-    if len(keys) < window:
-        return []
-    views = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(keys, window))
-    least = np.arange(len(views)) + views.argmin(axis=1)
-    found: dict[int, int] = {}
-    for view, at in zip(views, least, strict=True):
-        found.setdefault(xxhash.xxh64_intdigest(view.tobytes()) - (1 << 63), int(at))
-    return list(found.items())
-
-
-def own_repeats(keys: np.ndarray, window: int) -> np.ndarray:
+    total = np.concatenate(([0], np.cumsum(words)))
+    found = []
+    for size in range(1, run + 1):
+        places = np.arange(len(keys) - size + 1)
+        if size < run:
+            long = total[size:] - total[:-size] >= LONG_WORDS if len(places) else np.empty(0, bool)
+            places = places[long]
+            if size > 1:  # a shorter window inside stands for it
+                inner = np.maximum(total[places + size - 1] - total[places], total[places + size] - total[places + 1])
+                places = places[inner < LONG_WORDS]
+        found += [(xxhash.xxh64_intdigest(keys[i : i + size].tobytes()) - (1 << 63), i) for i in places.tolist()]
+    return found
+
+
+def own_repeats(windows: list[tuple[int, int]], keys: np.ndarray, words: np.ndarray, run: int) -> np.ndarray:
     """Positions of lines in runs that repeat an earlier run of the same document."""
-    last: dict[bytes, int] = {}
+    last: dict[int, int] = {}
     shifts = set()
-    for i in range(len(keys) - window + 1):
-        key = keys[i : i + window].tobytes()
+    for key, i in windows:
         if key in last:
-            shifts.add((i - last[key]))
+            shifts.add(i - last[key])
         last[key] = i
-    found = [in_runs(keys[s:] == keys[:-s], window) + s for s in shifts]
+    found = [in_runs(keys[s:] == keys[:-s], words[s:], run) + s for s in shifts]
     return np.unique(np.concatenate(found)) if found else np.empty(0, np.int64)
 
 
@@ -62,37 +72,43 @@ def repeated_lines(
 ) -> DataFrame:
     """Per document, the lines that belong to a run found earlier in the corpus.
 
-    Each window of ``run_lines`` lines is represented by its smallest line hash.  Windows are
-    joined with their first occurrence by (doc_id, version); each match is then extended both
-    ways by comparing the two documents' lines at that distance, and the later run is listed.
-    Runs that repeat inside one document are compared there.
+    A run has at least ``run_lines`` lines or ``LONG_WORDS`` words.  Windows of so many lines or
+    words are joined with their first occurrence by (doc_id, version); each match is then
+    extended both ways by comparing the two documents' lines at that distance, and the later
+    run is listed.  Runs that repeat inside one document are compared there.
 
     Returns rows (doc_id, version, repeated: line numbers from 0), only for documents with
     such lines.
     """
 
-    @F.pandas_udf("numbers array<long>, keys array<long>, windows array<long>, places array<long>, own array<long>")
-    def winnowed(texts: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf(
+        "numbers array<long>, keys array<long>, words array<long>, windows array<long>, places array<long>, own array<long>"
+    )
+    def hashed(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
-            numbers, keys = line_keys(text)
-            prints = fingerprints(keys, run_lines)
-            own = numbers[own_repeats(keys, run_lines)]
-            rows.append((numbers, keys, [w for w, _ in prints], [p for _, p in prints], own))
-        return pd.DataFrame(rows, columns=["numbers", "keys", "windows", "places", "own"])
+            numbers, keys, words = line_keys(text)
+            windows = windows_of(keys, words, run_lines)
+            own = numbers[own_repeats(windows, keys, words, run_lines)]
+            first = dict(reversed(windows))
+            rows.append((numbers, keys, words, list(first), list(first.values()), own))
+        return pd.DataFrame(rows, columns=["numbers", "keys", "words", "windows", "places", "own"])
 
     @F.pandas_udf("array<long>")
-    def extended(numbers: pd.Series, later: pd.Series, earlier: pd.Series, shifts: pd.Series) -> pd.Series:
+    def extended(
+        numbers: pd.Series, words: pd.Series, later: pd.Series, earlier: pd.Series, shifts: pd.Series
+    ) -> pd.Series:
         found = []
-        for n, a, b, shift in zip(numbers, later, earlier, shifts, strict=True):
+        for n, w, a, b, shift in zip(numbers, words, later, earlier, shifts, strict=True):
             start, stop = max(0, shift), min(len(a), len(b) + shift)
-            found.append(n[in_runs(a[start:stop] == b[start - shift : stop - shift], run_lines) + start])
+            equal = a[start:stop] == b[start - shift : stop - shift]
+            found.append(n[in_runs(equal, w[start:stop], run_lines) + start])
         return pd.Series(found)
 
     lines = saved(
         keyed(docs, id_col, text_col)
         .where("doc_id is not null")
-        .select("doc_id", "version", winnowed("text").alias("w"))
+        .select("doc_id", "version", hashed("text").alias("w"))
         .select("doc_id", "version", "w.*")
     )
     marks = lines.select("doc_id", "version", F.explode(F.arrays_zip("windows", "places")).alias("m")).select(
@@ -119,9 +135,9 @@ def repeated_lines(
         F.col("doc_id").alias("first_id"), F.col("version").alias("first_version"), F.col("keys").alias("first_keys")
     )
     across = (
-        matches.join(lines.select("doc_id", "version", "numbers", "keys"), ["doc_id", "version"])
+        matches.join(lines.select("doc_id", "version", "numbers", "words", "keys"), ["doc_id", "version"])
         .join(earlier, ["first_id", "first_version"])
-        .select("doc_id", "version", extended("numbers", "keys", "first_keys", "shift").alias("repeated"))
+        .select("doc_id", "version", extended("numbers", "words", "keys", "first_keys", "shift").alias("repeated"))
     )
     return (
         across.union(lines.select("doc_id", "version", "own"))
