@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultline.llm.common import keyed, saved
+from faultline.llm.common import LONG_WORDS, WORD_BYTES, keyed, saved
 
 # A sentence ends after a stop mark and white space, or at a line end.
 SENTENCE_START = r"(?<=[.!?][\x20\x09-\x0D]{1,4}|\n)(?![\x20\x09-\x0D])"
+# Shorter spans count only when they are long in words.
 SPAN_SENTENCES = 3
-# Shorter spans are stock phrases that unrelated texts share.
+# Spans of fewer characters are stock phrases that unrelated texts share.
 SPAN_CHARS = 100
 
 
@@ -19,27 +20,35 @@ def _sentences(text):
 
 
 def spans(docs: DataFrame, id_col: str, text_col: str, sentences: int, min_chars: int) -> DataFrame:
-    """One row (doc_id, version, at, span) for every run of ``sentences`` sentences.
+    """One row (doc_id, version, at, length, span) for every run of ``sentences`` sentences or of long ones.
 
-    ``at`` is the number of the first sentence and ``span`` a hash of the run, which ignores
-    case and white space.  Runs under ``min_chars`` characters without white space are left out.
+    ``at`` is the number of the first sentence, ``length`` the number of sentences and ``span``
+    a hash of the run, which ignores case and white space.  Runs under ``min_chars`` characters
+    without white space are left out, as are runs of fewer sentences under ``LONG_WORDS`` words.
     """
-    bare = F.transform(_sentences(F.col("text")), lambda s: F.lower(F.regexp_replace(s, r"[\x20\x09-\x0D]+", "")))
-    split = keyed(docs, id_col, text_col).select(
-        "doc_id",
-        "version",
-        F.transform(bare, lambda s: F.struct(F.xxhash64(s).alias("key"), F.char_length(s).alias("size"))).alias("s"),
+    spaced = F.transform(_sentences(F.col("text")), lambda s: F.trim(F.regexp_replace(s, r"[\x20\x09-\x0D]+", " ")))
+    bare = F.transform(
+        spaced, lambda s: F.struct(F.char_length(s).alias("size"), F.replace(s, F.lit(" "), F.lit("")).alias("text"))
     )
 
-    def run(first, i):
-        parts = [first, *[F.get("s", i + j) for j in range(1, sentences)]]
-        size = sum((p["size"] for p in parts[1:]), parts[0]["size"])
-        return F.when(size >= min_chars, F.xxhash64(*[p["key"] for p in parts]))
+    def measured(s):
+        size = F.char_length(s["text"])
+        words = F.greatest(s["size"] - size + 1, F.floor(F.octet_length(s["text"]) / WORD_BYTES).cast("int"))
+        return F.struct(F.xxhash64(F.lower(s["text"])).alias("key"), size.alias("size"), words.alias("words"))
 
-    starts = F.slice("s", 1, F.greatest(F.size("s") - (sentences - 1), F.lit(0)))
-    return split.select("doc_id", "version", F.posexplode(F.transform(starts, run)).alias("at", "span")).where(
-        "span is not null and doc_id is not null"
-    )
+    split = keyed(docs, id_col, text_col).select("doc_id", "version", F.transform(bare, measured).alias("s"))
+
+    def runs(first, i):
+        parts, found = [first, *[F.get("s", i + j) for j in range(1, sentences)]], []
+        for length in range(1, sentences + 1):
+            unit, least = ("size", min_chars) if length == sentences else ("words", LONG_WORDS)
+            total = sum((p[unit] for p in parts[1:length]), first[unit])
+            span = F.when(total >= least, F.xxhash64(*[p["key"] for p in parts[:length]]))
+            found.append(F.struct(i.alias("at"), F.lit(length).alias("length"), span.alias("span")))
+        return F.array(*found)
+
+    every = F.filter(F.flatten(F.transform("s", runs)), lambda r: r["span"].isNotNull())
+    return split.where("doc_id is not null").select("doc_id", "version", F.inline(every))
 
 
 def repeated_sentences(
@@ -51,8 +60,8 @@ def repeated_sentences(
 ) -> DataFrame:
     """Per document, the sentences that a later copy of a repeated span covers.
 
-    Every run of ``sentences`` sentences is hashed and counted over the whole corpus.  Of
-    equal spans the first by (doc_id, version, place) stays; the sentences under all others
+    Every run of ``sentences`` sentences, and every shorter one of at least ``LONG_WORDS``
+    words, is hashed and counted over the whole corpus.  Of equal spans the first by (doc_id, version, place) stays; the sentences under all others
     are listed.  Counts are combined before each shuffle, and only spans that repeat take
     part in the search for the first.
 
@@ -71,7 +80,7 @@ def repeated_sentences(
             "doc_id",
             "version",
             F.col("first.doc_id").alias("first_doc"),
-            F.explode(F.sequence("at", F.col("at") + (sentences - 1))).alias("at"),
+            F.explode(F.sequence("at", F.col("at") + F.col("length") - 1)).alias("at"),
         )
         .groupBy("doc_id", "version")
         .agg(F.sort_array(F.collect_set("at")).alias("repeated"), F.sort_array(F.collect_set("first_doc")).alias("first_docs"))

@@ -85,6 +85,13 @@ def test_repeated_passages_and_lines_are_cut_once(spark):
     assert set(lines) == {13} and lines[13] == TEXTS[-2][1].split("\n")[-1]
 
 
+def test_long_repeats_of_one_or_two_sentences_are_cut(spark):
+    long, short, halves = sentence(50), sentence(12), f"{sentence(25)} {sentence(25)}"
+    texts = {1: long, 2: long.replace(" ", "  "), 3: f"{sentence()} {halves}", 4: f"{halves} {short}", 5: f"{short} {long}", 6: short}
+    found = {r["doc_id"]: r["text"] for r in span_dedup.without_repeats(frame(spark, texts.items())).collect()}
+    assert found == {2: "", 4: short, 5: f"{short} "}
+
+
 def test_long_repeats_of_one_or_two_lines_are_deleted(spark):
     long, short, halves = sentence(60), sentence(12), f"{sentence(30)}\n{sentence(30)}"
     texts = {1: long, 2: long, 3: f"{sentence()}\n{halves}", 4: f"{halves}\n{short}", 5: f"{short}\n{long}\n\n{long}", 6: short}
