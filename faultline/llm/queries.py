@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from faultline.llm import (
     decontamination,
     exact_dedup,
+    fill_middle,
     language_model,
     line_dedup,
     quality,
+    resampling,
     segmentation,
     simhash,
     span_dedup,
     toxicity,
+    warc,
 )
+from faultline.session import scratch_path
 from faultline.sources.tables import table_path
 
 
@@ -74,3 +78,41 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def sampled_segmentations(spark: SparkSession, root: str) -> DataFrame:
     """For every document, distinct sampled segmentations, each decoded again and compared."""
     return segmentation.sample_segmentations(_table(spark, root, "documents")).select("doc_id", "samples")
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, its likeness to the benchmark's texts and its rank in a draw by it."""
+    found = resampling.draw_scores(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as it is read back from the archives that it was written to."""
+    pages = _table(spark, root, "pages")
+    read = warc.read_archives(warc.write_archives(pages, scratch_path(spark, "archives")), with_payload=False)
+    id_type = pages.schema["page_id"].dataType
+    return read.select(
+        F.col("id").cast(id_type).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast(id_type).alias("refers_to"),
+        "archive",
+        "problem",
+    )
+
+
+def fill_in_middle_texts(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, how its text is rearranged, with digests of the result and of the text restored from it."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    made = fill_middle.fill_in_middle(docs).select("doc_id", "rearranged.*")
+    text = fill_middle.restored(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(text, 256).alias("restored_sha256"),
+    )
