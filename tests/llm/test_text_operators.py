@@ -48,8 +48,9 @@ TEXTS = ODD + [
 ]
 
 
-def test_exact_duplicates_match_brute_force(spark):
-    rows = exact_dedup.equal_texts(frame(spark, TEXTS)).collect()
+@pytest.mark.parametrize("least_spread", [1, 1000])
+def test_exact_duplicates_match_brute_force(spark, least_spread):
+    rows = exact_dedup.equal_texts(frame(spark, TEXTS), least_spread=least_spread).collect()
     bare = {i: "".join((t or "").split()) for i, t in TEXTS}
     size = Counter("".join((t or "").split()) for _, t in TEXTS)
     assert len(rows) == len(TEXTS)
@@ -58,8 +59,15 @@ def test_exact_duplicates_match_brute_force(spark):
         assert r["keep_id"] == min(same)[2] and r["group_size"] == size[bare[r["doc_id"]]]
         assert r["text_sha256"] == hashlib.sha256(bare[r["doc_id"]].encode()).hexdigest()
     assert sum(r["kept"] for r in rows) == len(size)
-    kept = exact_dedup.drop_equal_texts(frame(spark, TEXTS))
-    assert kept.columns == frame(spark, []).columns and kept.count() == len(size)
+
+
+def test_copies_meet_in_the_sort_unless_very_many_texts_begin_alike(spark):
+    start = "very common start " * 5
+    texts = [f"{start}{i % 50}" for i in range(400)] + [f"{i % 100} {sentence()}" for i in range(100)] * 3
+    runs = exact_dedup.sorted_runs(frame(spark, enumerate(texts)), "doc_id", "text", least_spread=100)
+    heads = Counter((r["split"], r["digest"]) for r in runs.where("place = 1").collect())
+    ordinary = [n for (split, _), n in heads.items() if not split]
+    assert ordinary == [1] * 100 and len(heads) == 150 and sum(heads.values()) > 150
 
 
 def test_near_duplicates_match_brute_force(spark):
@@ -92,6 +100,41 @@ def test_long_repeats_of_one_or_two_sentences_are_cut(spark):
     assert found == {2: "", 4: short, 5: f"{short} "}
 
 
+def test_repeats_match_brute_force(spark):
+    """Sentences in a run of at least so many words that an earlier place holds, by comparing all runs."""
+    pool = [sentence(dice.randint(3, 25)) for _ in range(40)]
+    texts = {}
+    for i in range(60):
+        at = dice.randrange(30)
+        texts[i] = [*(sentence() for _ in range(dice.randint(0, 3))), *pool[at : at + dice.randint(1, 9)], sentence()]
+    rows = frame(spark, [(i, " ".join(parts)) for i, parts in texts.items()])
+    found = {r["doc_id"]: set(r["repeated"]) for r in span_dedup.repeated_sentences(rows, min_words=30).collect()}
+    seen, want = set(), {}
+    for i, parts in texts.items():
+        runs = [(a, b) for a in range(len(parts)) for b in range(a + 1, len(parts) + 1)]
+        runs = [(a, b) for a, b in runs if sum(len(p.split()) for p in parts[a:b]) >= 30]
+        covered = {at for a, b in runs if tuple(parts[a:b]) in seen for at in range(a, b)}
+        seen |= {tuple(parts[a:b]) for a, b in runs}
+        if covered:
+            want[i] = covered
+    assert found == want and len(want) > 20
+
+
+def test_passages_pasted_into_sentences_are_found(spark):
+    """Passages of over 50 words stand in two documents each, at any word; other documents share nothing."""
+    hosts = {i: " ".join(sentence(dice.randint(4, 16)) for _ in range(20)).split(" ") for i in range(900)}
+    for n in range(300):
+        passage = [sentence(dice.randint(4, 16))]
+        while len(" ".join(passage).split()) <= 50:
+            passage.append(sentence(dice.randint(4, 16)))
+        for i in (n, 300 + n):
+            at = dice.randrange(len(hosts[i]))
+            hosts[i][at:at] = " ".join(passage).split(" ")
+    found = span_dedup.without_repeats(frame(spark, [(i, " ".join(words)) for i, words in hosts.items()])).select("doc_id")
+    found = {r["doc_id"] for r in found.collect()}
+    assert found <= set(range(300, 600)) and len(found) >= 270
+
+
 def test_long_repeats_of_one_or_two_lines_are_deleted(spark):
     long, short, halves = sentence(60), sentence(12), f"{sentence(30)}\n{sentence(30)}"
     texts = {1: long, 2: long, 3: f"{sentence()}\n{halves}", 4: f"{halves}\n{short}", 5: f"{short}\n{long}\n\n{long}", 6: short}
