@@ -14,9 +14,11 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -30,7 +32,9 @@ SPACE = "▁"  # stands for a space in pieces
 _LITERAL = "\ud800"  # stands for U+2581 in a text; no valid text holds it
 # Pieces hold SPACE only at their start, so that none reaches beyond one of these.
 _UNIT = re.compile(f"{SPACE}+[^{SPACE}]*")
-_CHARS_AT_ONCE = 1 << 21
+_CHARS_AT_ONCE = 1 << 20
+# Strings are kept between parts of a task's texts up to so many characters.
+_CHARS_KEPT = 3 << 19
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _FIELDS = ("pieces", "log_prob", "log_inclusion", "exact")
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -126,11 +130,22 @@ class Lattice:
         self.spelt_size = np.zeros(len(self.spelt), np.int64)
         self.spelt_size[np.cumsum(size) - size] = size
         order = np.argsort(start << 5 | self.end - start)
-        self.start, self.end, self.piece = start[order], self.end[order], self.piece[order]
-        self.first = np.searchsorted(self.start, np.arange(len(codes) + 1))
+        self.start, self.end, self.piece = (x[order].astype(np.int32) for x in (start, self.end, self.piece))
+        self.first = np.searchsorted(self.start, np.arange(len(codes) + 1, dtype=np.int32)).astype(np.int32)
         self.closes = self.end == end[self.start]
         self._weigh(chance[order], end[self.start] - self.start)
 
+    def extend(self, other: Lattice) -> None:
+        """Add the strings of another lattice behind the own ones."""
+        places, edges = len(self.first) - 1, len(self.start)
+        piece = np.where(other.piece < 0, other.piece - len(self.spelt), other.piece)
+        first = np.concatenate([self.first[:-1], other.first + edges])
+        for name in ("starts", "ends", "start", "end"):
+            setattr(self, name, np.concatenate([getattr(self, name), getattr(other, name) + places]))
+        for name in ("spelt", "spelt_size", "closes", "log_chance", "chance"):
+            setattr(self, name, np.concatenate([getattr(self, name), getattr(other, name)]))
+        self.piece, self.first = np.concatenate([self.piece, piece]), first
+
     def _weigh(self, chance: np.ndarray, left: np.ndarray) -> None:
         """Sum the probability of all ways from each place to the end of its string, last places first."""
         order = np.argsort(left.astype(np.uint16) if left.max(initial=0) < 1 << 16 else left, kind="stable")
@@ -145,7 +160,6 @@ class Lattice:
                 self.log_chance[own] = ways - total[self.start[own]]
         self.chance = np.exp(self.log_chance)
 
-
     def pieces(self, path: np.ndarray) -> np.ndarray:
         """The piece identifiers of a path, with characters spelt in bytes where they have no piece."""
         pieces = self.piece[path]
@@ -193,13 +207,42 @@ def _walk(lattice: Lattice, units: np.ndarray, place: np.ndarray, seeds: np.ndar
     return path, count
 
 
-class _Numbers(dict):
-    """Numbers for strings, given in the order in which they are first asked for."""
+class _Known(dict):
+    """Numbers of the strings that a task has met, less their leading space, and their lattice."""
+
+    lattice: Lattice | None = None
 
     def __missing__(self, unit: str) -> int:
         self[unit] = number = len(self)
         return number
 
+    def units(self, text: str) -> np.ndarray:
+        """The numbers of a text's strings, each of which begins with a space."""
+        if SPACE in text:
+            text = text.replace(SPACE, _LITERAL)
+        if "  " in text or text[:1] == " " or text[-1:] == " ":
+            found = [unit[1:] for unit in _UNIT.findall(SPACE + text.replace(" ", SPACE))]
+        else:
+            found = text.split(" ") if text else []
+        return np.fromiter(map(self.__getitem__, found), np.int64, len(found))
+
+    def complete(self, words: Vocabulary) -> Lattice:
+        """The lattice of all strings met so far."""
+        known = len(self.lattice.starts) if self.lattice else 0
+        if known < len(self) or not self.lattice:
+            new = Lattice([SPACE + unit for unit in islice(self, known, None)], words)
+            if self.lattice:
+                self.lattice.extend(new)
+            else:
+                self.lattice = new
+        return self.lattice
+
+    def trim(self) -> None:
+        """Forget all strings once they are long together."""
+        if self.lattice and len(self.lattice.first) > _CHARS_KEPT:
+            self.clear()
+            self.lattice = None
+
 
 @dataclass
 class _Search:
@@ -266,7 +309,7 @@ def _open(search: _Search, lattice: Lattice) -> _Node | None:
     at = step + int(np.searchsorted(share, search.draws(0x3F00)[0] * share[-1]))
     place = lattice.start[path[at]]
     used = [path[at], *(edge for s, edge in taken if s == at)]
-    rest = np.setdiff1d(np.arange(lattice.first[place], lattice.first[place + 1]), used)
+    rest = np.array([e for e in range(lattice.first[place], lattice.first[place + 1]) if e not in used])
     share = np.cumsum(lattice.chance[rest])
     edge = int(rest[min(np.searchsorted(share, search.draws(0x2F0)[0] * share[-1]), len(rest) - 1)])
     _add(search, lattice, -value, number, step, (*taken, (at, edge)), 0x5F0000)
@@ -291,15 +334,17 @@ def _results(search: _Search, lattice: Lattice) -> list[tuple[np.ndarray, float,
     return results
 
 
-def sample_texts(texts: list[str], names: list[str], words: Vocabulary, samples: int) -> list[list[tuple]]:
-    """Per text, up to ``samples`` tuples (pieces, log-probability, log of the inclusion probability)."""
-    ids = _Numbers()
-    searches = []
-    for text, name in zip(texts, names, strict=True):
-        units = _UNIT.findall(SPACE + text.replace(SPACE, _LITERAL).replace(" ", SPACE)) if text else []
-        seen = np.fromiter(map(ids.__getitem__, units), np.int64, len(units))
-        searches.append(_Search(seen, xxhash.xxh64_intdigest(name)))
-    lattice = Lattice(list(ids), words)
+def sample_texts(
+    texts: list[str], names: list[str], words: Vocabulary, samples: int, known: _Known | None = None
+) -> list[list[tuple]]:
+    """Per text, up to ``samples`` tuples (pieces, log-probability, log of the inclusion probability).
+
+    ``known`` keeps what was worked out for the strings of earlier texts.
+    """
+    known = _Known() if known is None else known
+    known.trim()
+    searches = [_Search(known.units(t), xxhash.xxh64_intdigest(n)) for t, n in zip(texts, names, strict=True)]
+    lattice = known.complete(words)
     for number in range(samples):
         nodes = [n for n in (_open(s, lattice) for s in searches) if n]
         if not nodes:
@@ -333,6 +378,14 @@ def _parts(texts: list[str]) -> Iterator[slice]:
         yield slice(start, len(texts))
 
 
+def _as_arrow(found: list[list[tuple]], exact: list[bool]) -> pa.Array:
+    """The samples of some texts as an Arrow column."""
+    pieces, log_prob, log_inclusion = zip(*(s for own in found for s in own), strict=True)
+    lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, pieces)], dtype=np.int32), np.concatenate(pieces))
+    samples = pa.StructArray.from_arrays([lists, pa.array(log_prob), pa.array(log_inclusion), pa.array(exact)], _FIELDS)
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), samples)
+
+
 def read_model(model_path: str | None) -> bytes:
     """The public SentencePiece model, by default that in the folder ``TOKENIZER_DIR`` names."""
     with open(model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE), "rb") as file:
@@ -356,17 +409,15 @@ def sample_segmentations(
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_model(model_path))
 
-    @F.pandas_udf("array<struct<pieces:array<int>,log_prob:double,log_inclusion:double,exact:boolean>>")
-    def sampled(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        words = vocabulary(shared.value)
+    @F.arrow_udf("array<struct<pieces:array<int>,log_prob:double,log_inclusion:double,exact:boolean>>")
+    def sampled(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        words, known = vocabulary(shared.value), _Known()
         for batch in batches:
-            texts, names = (x.tolist() for x in batch)
+            texts, names = (x.to_pylist() for x in batch)
             for part in _parts(texts):
-                rows = sample_texts(texts[part], names[part], words, samples)
-                yield pd.Series([
-                    [dict(zip(_FIELDS, (*s, words.decode(s[0]) == text), strict=True)) for s in found]
-                    for text, found in zip(texts[part], rows, strict=True)
-                ])
+                found = sample_texts(texts[part], names[part], words, samples, known)
+                exact = [words.decode(s[0]) == text for text, own in zip(texts[part], found, strict=True) for s in own]
+                yield _as_arrow(found, exact)
 
     name = F.coalesce(F.col(id_col).cast("string"), F.lit(""))
     return docs.withColumn("samples", sampled(text_or_empty(text_col), name))
