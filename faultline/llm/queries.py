@@ -66,7 +66,9 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """For every document, its log-probability under a model of nine tenths of the documents."""
-    return language_model.score_texts(_table(spark, root, "documents"), _one_in(10))
+    scored = language_model.score_texts(_table(spark, root, "documents"), _one_in(10))
+    first = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return scored.select(*first, "n_bytes", "bits_per_byte")
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
