@@ -165,12 +165,12 @@ def file_snapshot(
     return out if with_object else out.drop("object_hash")
 
 
-def first_parent_pairs(commit_log: DataFrame, commit_parents: DataFrame) -> DataFrame:
-    """Non-merge commits with their tree and their first parent's tree.
+def first_parent_pairs(commit_log: DataFrame, commit_parents: DataFrame, merges: bool = False) -> DataFrame:
+    """Commits with their tree and their first parent's tree.
 
     (repo, commit_hash, new_tree, old_tree); old_tree is NULL for root commits
     and for parents missing from the log.  Commits with more than one parent
-    are left out.
+    are left out unless ``merges`` is set.
     """
     commits = distinct_commits(commit_log).select("repo", "hash", "tree_hash")
     edges = commit_parents.select("repo", "hash", "parent_index", "parent_hash").dropDuplicates(
@@ -182,25 +182,35 @@ def first_parent_pairs(commit_log: DataFrame, commit_parents: DataFrame) -> Data
         F.count_if(F.col("parent_index") == 0).alias("has_first"),
     )
     parent_trees = commits.select(F.col("repo"), F.col("hash").alias("p0"), F.col("tree_hash").alias("old_tree"))
-    joined = commits.join(per_commit, ["repo", "hash"], "left").where(F.coalesce(F.col("n_parents"), F.lit(0)) <= 1)
+    joined = commits.join(per_commit, ["repo", "hash"], "left")
+    if not merges:
+        joined = joined.where(F.coalesce(F.col("n_parents"), F.lit(0)) <= 1)
     joined = joined.withColumn("p0", F.when(F.col("has_first") > 0, F.col("p0")))
     joined = joined.join(parent_trees, ["repo", "p0"], "left")
     return joined.select("repo", F.col("hash").alias("commit_hash"), F.col("tree_hash").alias("new_tree"), "old_tree")
 
 
-def changed_files(commit_log: DataFrame, commit_parents: DataFrame, tree_entries: DataFrame) -> DataFrame:
-    """Per non-merge commit, paths added, modified or deleted relative to its first parent.
+def changed_files(
+    commit_log: DataFrame,
+    commit_parents: DataFrame,
+    tree_entries: DataFrame,
+    merges: bool = False,
+    with_object: bool = False,
+) -> DataFrame:
+    """Per commit, paths added, modified or deleted relative to its first parent.
 
-    (repo, commit_hash, name, change).  Renames show as a deletion and an
-    addition; a commit with no usable parent adds all its files.
+    (repo, commit_hash, name, change), one row per commit and path.  Renames show as a
+    deletion and an addition; a commit with no usable parent adds all its files.  Merges are
+    left out unless ``merges`` is set; ``with_object`` adds the content's object_hash.
     """
-    pairs = first_parent_pairs(commit_log, commit_parents).withColumn(
+    pairs = first_parent_pairs(commit_log, commit_parents, merges).withColumn(
         "root_key", F.concat_ws("\u0000", F.col("new_tree"), F.coalesce(F.col("old_tree"), F.lit("")))
     )
     roots = pairs.select("repo", "root_key", "new_tree", "old_tree").distinct()
-    changes = walk_trees(roots, tree_entries).select("repo", "root_key", "name", "change")
+    columns = ["name", "change", *(["object_hash"] if with_object else [])]
+    changes = walk_trees(roots, tree_entries).select("repo", "root_key", *columns)
     return pairs.select("repo", "commit_hash", "root_key").join(changes, ["repo", "root_key"]).select(
-        "repo", "commit_hash", "name", "change"
+        "repo", "commit_hash", *columns
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.operators import checks, defects, export, history, scoring, trees, words
+from faultline.operators import branches, checks, defects, export, history, origins, scoring, trees, words
 from faultline.plans import ingest, prediction
 from faultline.plans.sql import history_sql as run_history_sql
 from faultline.session import scratch_path
@@ -278,6 +278,33 @@ def release_fixes(spark: SparkSession, root: str) -> DataFrame:
     return defects.release_fixes(r.git_refs, r.commit_log, r.commit_parents)
 
 
+def fix_suspects(spark: SparkSession, root: str) -> DataFrame:
+    r = read_raw(spark, root)
+    return origins.fix_suspects(r.commit_log, r.commit_parents, r.tree_entries)
+
+
+def file_versions(spark: SparkSession, root: str) -> DataFrame:
+    r = read_raw(spark, root)
+    return origins.file_versions(r.repositories, r.git_refs, r.commit_log, r.commit_parents, r.tree_entries)
+
+
+def branch_divergence(spark: SparkSession, root: str) -> DataFrame:
+    r = read_raw(spark, root)
+    return branches.branch_divergence(r.repositories, r.git_refs, r.commit_log, r.commit_parents)
+
+
+def cherry_picks(spark: SparkSession, root: str) -> DataFrame:
+    r = read_raw(spark, root)
+    return branches.cherry_picks(r.commit_log, r.commit_parents, read_table(spark, root, "diff_hunks"))
+
+
+def missing_backports(spark: SparkSession, root: str) -> DataFrame:
+    r = read_raw(spark, root)
+    return branches.missing_backports(
+        r.repositories, r.git_refs, r.commit_log, r.commit_parents, read_table(spark, root, "diff_hunks")
+    )
+
+
 def fix_latency(spark: SparkSession, root: str) -> DataFrame:
     return defects.fix_latency(read_table(spark, root, "commit_log"), read_table(spark, root, "commit_notes"))
 

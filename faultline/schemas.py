@@ -31,6 +31,11 @@ COMMIT_PARENTS = StructType(
 )
 TREE_ENTRIES = StructType(_strings("repo", "tree_hash", "entry_name", "kind", "mode", "object_hash"))
 COMMIT_NOTES = StructType(_strings("repo", "hash", "note"))
+DIFF_HUNKS = StructType(
+    _strings("repo", "hash", "old_name", "new_name")
+    + [StructField(n, IntegerType(), True) for n in ("hunk", "old_start", "old_lines", "new_start", "new_lines")]
+    + _strings("text_hash")
+)
 
 # The history store: one partition per repository.
 COMMITS = StructType(
@@ -52,7 +57,7 @@ STORE_TABLES = {
     "file_paths": FILE_PATHS,
     "collaborators": COLLABORATORS,
 }
-TABLES = {**RAW_TABLES, **STORE_TABLES, "commit_notes": COMMIT_NOTES}
+TABLES = {**RAW_TABLES, **STORE_TABLES, "commit_notes": COMMIT_NOTES, "diff_hunks": DIFF_HUNKS}
 
 # Results.
 BUGSPOTS = StructType(
