@@ -279,3 +279,33 @@ def bugspots_changed_files(
         "repo", "filename", "fixes_count", "all_count", ratio("fixes_count", "all_count").alias("bug_spot_likelihood")
     )
     return top_per_group(scored, ["repo"], bugspot_order(), limit)
+
+
+def directory_bugspots(commit_log: DataFrame, commit_parents: DataFrame, tree_entries: DataFrame) -> DataFrame:
+    """Per directory at every depth, the commits and the fixes that change a file anywhere below it.
+
+    Counts are exact.  A commit's files are first reduced to its folders and only those are
+    raised to the folders above, so the rows follow the folders that a commit touches and not
+    its files.  Merges are left out; '' is the whole repository.
+    """
+    from faultline.operators.history import distinct_commits
+    from faultline.operators.trees import changed_files
+
+    names = F.split("name", "/")
+    folders = changed_files(commit_log, commit_parents, tree_entries).select(
+        "repo", F.col("commit_hash").alias("hash"), F.slice(names, 1, F.size(names) - 1).alias("folder")
+    )
+    above = F.transform(F.sequence(F.lit(0), F.size("folder")), lambda depth: F.slice("folder", 1, depth))
+    touched = folders.distinct().select("repo", "hash", F.explode(above).alias("folder")).distinct()
+    flags = distinct_commits(commit_log).select("repo", "hash", M.opt_in_fix("message").alias("is_fix"))
+    counts = touched.join(flags, ["repo", "hash"]).groupBy("repo", "folder").agg(
+        F.count_if("is_fix").alias("fixes_count"), F.count(F.lit(1)).alias("all_count")
+    )
+    return counts.select(
+        "repo",
+        F.array_join("folder", "/").alias("directory"),
+        F.size("folder").alias("depth"),
+        "fixes_count",
+        "all_count",
+        ratio("fixes_count", "all_count").alias("bug_spot_likelihood"),
+    )

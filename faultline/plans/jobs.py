@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.operators import branches, checks, defects, export, history, origins, scoring, trees, words
+from faultline.operators import branches, bursts, checks, defects, export, history, origins, scoring, trees, walk_order, words
 from faultline.plans import ingest, prediction
 from faultline.plans.sql import history_sql as run_history_sql
 from faultline.session import scratch_path
@@ -91,6 +91,10 @@ def global_top_tags(spark: SparkSession, root: str) -> DataFrame:
     return words.global_top_tags(_store(spark, root).commits)
 
 
+def tag_bursts(spark: SparkSession, root: str) -> DataFrame:
+    return bursts.tag_bursts(_store(spark, root).commits)
+
+
 def message_words(spark: SparkSession, root: str) -> DataFrame:
     return words.message_words(_store(spark, root).commits)
 
@@ -278,6 +282,16 @@ def release_fixes(spark: SparkSession, root: str) -> DataFrame:
     return defects.release_fixes(r.git_refs, r.commit_log, r.commit_parents)
 
 
+def directory_bugspots(spark: SparkSession, root: str) -> DataFrame:
+    r = read_raw(spark, root)
+    return scoring.directory_bugspots(r.commit_log, r.commit_parents, r.tree_entries)
+
+
+def walk_order_commits(spark: SparkSession, root: str, max_commits: int = 1000) -> DataFrame:
+    r = read_raw(spark, root)
+    return walk_order.walk_order_commits(r.repositories, r.git_refs, r.commit_log, r.commit_parents, max_commits)
+
+
 def fix_suspects(spark: SparkSession, root: str) -> DataFrame:
     r = read_raw(spark, root)
     return origins.fix_suspects(r.commit_log, r.commit_parents, r.tree_entries)

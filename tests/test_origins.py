@@ -2,7 +2,7 @@
 
 import pytest
 
-from faultline.operators import origins
+from faultline.operators import origins, scoring
 from tests.histories import History
 
 FIXES = {"fix it", "Fixes: all\n\nbody", "closed"}
@@ -47,3 +47,21 @@ def test_versions_give_back_every_tree_of_the_main_line(spark, history):
             assert (line[r["first_position"] - 1][1], line[r["last_position"] - 1][1]) == (r["first_hash"], r["last_hash"])
             before = history.files[line[r["first_position"] - 2]] if r["first_position"] > 1 else {}
             assert before.get(r["name"]) != r["object_hash"]
+
+
+def test_directories_count_each_commit_once(spark, history):
+    tables = history.tables(spark)
+    rows = scoring.directory_bugspots(tables["commit_log"], tables["commit_parents"], tables["tree_entries"]).collect()
+    touched = {}
+    for commit in history.known:
+        parent = history.first_parent(commit)
+        before, after = history.files[parent] if parent else {}, history.files[commit]
+        if len(history.parents[commit]) < 2:
+            for name in {n for n in before | after if before.get(n) != after.get(n)}:
+                parts = name.split("/")[:-1]
+                for depth in range(len(parts) + 1):
+                    touched.setdefault((commit[0], "/".join(parts[:depth]), depth), set()).add(commit)
+    want = {(*key, sum(history.messages[c] in FIXES for c in own), len(own)) for key, own in touched.items()}
+    assert {(r["repo"], r["directory"], r["depth"], r["fixes_count"], r["all_count"]) for r in rows} == want
+    assert len(rows) == len(want)
+    assert all(r["bug_spot_likelihood"] == pytest.approx(r["fixes_count"] / r["all_count"]) for r in rows)
