@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 RFC3339_PATTERN = r"^\d{4}-\d{2}-\d{2}[Tt]\d{2}:\d{2}:\d{2}(\.\d+)?([Zz]|[+-]([01]\d|2[0-3]):[0-5]\d)\z"
 
 # Layout of a UTC time in the text export: "2024-01-02 10:00:00 +0000 UTC".
-EXPORT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss '+0000 UTC'"
+EXPORT_TIME_ZONE = " +0000 UTC"
 
 
 def _col(c: str | Column) -> Column:
@@ -63,7 +63,8 @@ def float_text(value: str | Column) -> Column:
 
 def export_time_text(ts: str | Column) -> Column:
     """A zone-less UTC timestamp in the export's text layout."""
-    return F.date_format(_col(ts), EXPORT_TIME_FORMAT)
+    # Not by date_format, which reads the time in the session's zone.
+    return F.concat(F.substring(_col(ts).cast("string"), 1, 19), F.lit(EXPORT_TIME_ZONE))
 
 
 def text_or_empty(c: str | Column) -> Column:

@@ -108,7 +108,7 @@ def bugspot_backtest(
     years = commit_records(commit_log).select(
         "repo", F.col("hash").alias("commit_hash"), F.year("commit_timestamp").alias("year")
     )
-    changes = changed_files(commit_log, commit_parents, tree_entries).select("repo", "commit_hash", "name").distinct()
+    changes = changed_files(commit_log, commit_parents, tree_entries).select("repo", "commit_hash", "name")
     fixed = (
         changes.join(fixes.join(years, ["repo", "commit_hash"]).where("year is not null"), ["repo", "commit_hash"])
         .groupBy("repo", "year", F.col("name").alias("filename"))

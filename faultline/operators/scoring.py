@@ -272,7 +272,7 @@ def bugspots_changed_files(
 
     changes = changed_files(commit_log, commit_parents, tree_entries).select(
         "repo", F.col("commit_hash").alias("hash"), F.col("name").alias("filename")
-    ).distinct()
+    )
     flags = distinct_commits(commit_log).select("repo", "hash", M.opt_in_fix("message").alias("is_fix"))
     counts = file_counts(changes.join(flags, ["repo", "hash"]), ["is_fix"]).withColumnRenamed("is_fix", "fixes_count")
     scored = counts.where(F.col("fixes_count") >= 1).select(

@@ -252,7 +252,7 @@ def co_changed_files(
     itself: a pair that counts must also occur in another commit.  Pairs come from those
     others, and the commits set aside are then added to the pairs that they hold.
     """
-    changes = changed_files(commit_log, commit_parents, tree_entries).select("repo", "commit_hash", "name").distinct()
+    changes = changed_files(commit_log, commit_parents, tree_entries).select("repo", "commit_hash", "name")
     often = changes.groupBy("repo", "name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_commits)
     kept = changes.join(often.select("repo", "name"), ["repo", "name"], "left_semi").checkpoint()
     widths = kept.groupBy("repo", "commit_hash").agg(F.count(F.lit(1)).alias("n"))

@@ -2,8 +2,8 @@
 
 ``root`` holds the raw git tables and the store tables as
 ``<root>/<table>.parquet``.  Jobs that write (loads, exports, reports, streams)
-never write under ``root``: they work on a fresh folder under the session's
-checkpoint folder and return what they wrote, read back.
+never write under ``root``: they write to a fresh folder under the session's
+checkpoint folder, above the store in ``root``, and return what they wrote, read back.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from faultline.plans import ingest, prediction
 from faultline.plans.sql import history_sql as run_history_sql
 from faultline.session import scratch_path
 from faultline.sources import export as export_io
-from faultline.sources.store import write_history
 from faultline.sources.tables import read_raw, read_store, read_table, table_path
 from faultline.streaming import jobs as streams
 
@@ -25,13 +24,6 @@ def _store(spark: SparkSession, root: str):
     return read_store(spark, root)
 
 
-def _working_store(spark: SparkSession, root: str) -> str:
-    """A writable copy of the store under ``root``, partitioned by repository."""
-    target = scratch_path(spark, "store")
-    write_history(spark, target, read_store(spark, root))
-    return target
-
-
 # ---- reports over the store ------------------------------------------------
 
 
@@ -361,30 +353,24 @@ def commit_gap_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_history(spark: SparkSession, root: str, max_commits: int = 1000) -> DataFrame:
-    store = _working_store(spark, root)
-    result = ingest.ingest_history(spark, read_raw(spark, root), store, max_commits)
+    result = ingest.ingest_history(spark, read_raw(spark, root), scratch_path(spark, "store"), max_commits, below=root)
     _report_unresolved(spark, result.unresolved)
     return result.commits
 
 
 def incremental_refresh(spark: SparkSession, root: str, max_commits: int = 1000) -> DataFrame:
-    store = _working_store(spark, root)
-    result = ingest.incremental_refresh(spark, read_raw(spark, root), store, max_commits)
+    result = ingest.incremental_refresh(spark, read_raw(spark, root), scratch_path(spark, "store"), max_commits, below=root)
     _report_unresolved(spark, result.unresolved)
     return result.commits
 
 
 def history_store_write(spark: SparkSession, root: str) -> DataFrame:
-    store = _working_store(spark, root)
-    return ingest.write_store_rows(spark, read_raw(spark, root), store).commits
+    return ingest.write_store_rows(spark, read_raw(spark, root), scratch_path(spark, "store"), below=root).commits
 
 
 def ingest_report_export(spark: SparkSession, root: str, max_commits: int = 1000) -> DataFrame:
-    store = _working_store(spark, root)
-    result = ingest.run(
-        spark, read_raw(spark, root), store, scratch_path(spark, "report"), scratch_path(spark, "export"), max_commits
-    )
-    return result.bugspots
+    store, report, exported = (scratch_path(spark, name) for name in ("store", "report", "export"))
+    return ingest.run(spark, read_raw(spark, root), store, report, exported, max_commits, below=root).bugspots
 
 
 # ---- streams ---------------------------------------------------------------

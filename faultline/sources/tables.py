@@ -77,6 +77,22 @@ def read_raw(spark: SparkSession, root: str) -> RawHistory:
     return RawHistory(*(read_table(spark, root, n) for n in schemas.RAW_TABLES))
 
 
-def read_store(spark: SparkSession, root: str) -> History:
-    """Read the three store tables; tables not written yet read as empty."""
-    return History(*(read_table(spark, root, n, missing_ok=True) for n in schemas.STORE_TABLES))
+def read_store(spark: SparkSession, root: str, below: str | None = None) -> History:
+    """Read the three store tables; tables not written yet read as empty.
+
+    With ``below``, the folder of another store, its rows are added for all repositories that
+    the store under ``root`` has not written itself.
+    """
+    own = History(*(read_table(spark, root, n, missing_ok=True) for n in schemas.STORE_TABLES))
+    if below is None:
+        return own
+    other = read_store(spark, below)
+    tables = {}
+    for name in schemas.STORE_TABLES:
+        table, path = getattr(other, name), table_path(root, name)
+        if _path_exists(spark, path):
+            # The names of the written partitions; no file is read.
+            written = spark.read.schema(schemas.STORE_TABLES[name]).parquet(path).select("repo").distinct()
+            table = getattr(own, name).unionByName(table.join(written, "repo", "left_anti"))
+        tables[name] = table
+    return History(**tables)
