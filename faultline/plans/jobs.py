@@ -294,6 +294,11 @@ def file_versions(spark: SparkSession, root: str) -> DataFrame:
     return origins.file_versions(r.repositories, r.git_refs, r.commit_log, r.commit_parents, r.tree_entries)
 
 
+def renamed_files(spark: SparkSession, root: str) -> DataFrame:
+    r, hunks = read_raw(spark, root), read_table(spark, root, "diff_hunks")
+    return origins.renamed_files(r.repositories, r.git_refs, r.commit_log, r.commit_parents, hunks)
+
+
 def branch_divergence(spark: SparkSession, root: str) -> DataFrame:
     r = read_raw(spark, root)
     return branches.branch_divergence(r.repositories, r.git_refs, r.commit_log, r.commit_parents)

@@ -1,8 +1,11 @@
 """Versions of files and suspects of fixes against a walk commit by commit."""
 
+from collections import defaultdict
+
 import pytest
 
 from faultline.operators import origins, scoring
+from tests.conftest import frame
 from tests.histories import History
 
 FIXES = {"fix it", "Fixes: all\n\nbody", "closed"}
@@ -65,3 +68,70 @@ def test_directories_count_each_commit_once(spark, history):
     assert {(r["repo"], r["directory"], r["depth"], r["fixes_count"], r["all_count"]) for r in rows} == want
     assert len(rows) == len(want)
     assert all(r["bug_spot_likelihood"] == pytest.approx(r["fixes_count"] / r["all_count"]) for r in rows)
+
+
+def renames_of(history):
+    """Changes by which files are added, edited, deleted, renamed and swapped, and each commit's file by name.
+
+    A file is known by the commit and the name with which it was first added.
+    """
+    dice, rows, held = history.dice, [], {}
+    names = ["a", "b", "c", "lib/d", "lib/e", "f"]
+    for commit in history.known:
+        parent = history.first_parent(commit)
+        before = held[parent] if parent else {}
+        after, changes = dict(before), []
+        free = [n for n in names if n not in before]
+        others = [held[p] for p in history.parents[commit][1:] if p in held]
+        for name in free:
+            having = [files for files in others if name in files]
+            if having and dice.random() < 0.7:
+                after[name] = having[0][name]
+                changes.append(("", name))
+        old = sorted(before)
+        dice.shuffle(old)
+        for _ in range(dice.choice([1, 1, 2, 3])):
+            action, new = dice.choice("aaeedrrs"), [n for n in free if n not in after]
+            if action == "a" and new:
+                having = [files for files in others if new[0] in files]
+                after[new[0]] = having[0][new[0]] if having else (commit, new[0])
+                changes.append(("", new[0]))
+            elif action == "e" and old:
+                name = old.pop()
+                changes.append((name, name))
+            elif action == "d" and old:
+                name = old.pop()
+                del after[name]
+                changes.append((name, ""))
+            elif action == "r" and old and new:
+                name = old.pop()
+                after[new[-1]] = after.pop(name)
+                changes.append((name, new[-1]))
+            elif action == "s" and len(old) > 1:
+                one, two = old.pop(), old.pop()
+                after[one], after[two] = after[two], after[one]
+                changes += [(one, two), (two, one)]
+        held[commit] = after
+        rows += [(*commit, *change, i, 1, 1, 1, 1, "t") for change in changes for i in range(dice.choice([1, 2]))]
+    return rows, held
+
+
+@pytest.mark.parametrize("seed, block_commits", [(21, 250_000), (22, 60)])
+def test_files_are_followed_through_renames(spark, seed, block_commits):
+    history = History(seed)
+    rows, held = renames_of(history)
+    commits = defaultdict(set)
+    for repo, name, old, new, *_ in rows:
+        commit = (repo, name)
+        if len(history.parents[commit]) < 2:
+            commits[held[commit][new] if new else held[history.first_parent(commit)][old]].add(commit)
+    want = set()
+    for repo, head in history.heads.items():
+        for name, file in held[head].items():
+            if fixes := sum(history.messages[c] in FIXES for c in commits[file]):
+                want.add((repo, name, file[1], fixes, len(commits[file])))
+    tables = history.tables(spark)
+    del tables["tree_entries"]
+    found = origins.renamed_files(**tables, diff_hunks=frame(spark, rows, "diff_hunks"), block_commits=block_commits).collect()
+    assert {tuple(r)[:5] for r in found} == want and len(found) == len(want) > 3
+    assert any(r["filename"] != r["first_name"] for r in found)
