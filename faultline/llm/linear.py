@@ -9,6 +9,8 @@ import numpy as np
 
 STEPS = 200
 RATE = 0.1
+# Values that are summed in one step, which bounds the memory for their products.
+AT_ONCE = 1 << 20
 
 
 @dataclass
@@ -49,12 +51,19 @@ class Sparse:
             self.columns + more.shape[1],
         )
 
+    def _sums(self, to: np.ndarray, of: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
+        total = np.zeros(size)
+        for at in range(0, len(to), AT_ONCE):
+            part = slice(at, at + AT_ONCE)
+            total += np.bincount(to[part], weights[of[part]] * self.values[part], size)
+        return total
+
     def scores(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.row, weights[self.column] * self.values, self.rows)
+        return self._sums(self.row, self.column, weights, self.rows)
 
     def counts(self, weights: np.ndarray) -> np.ndarray:
         """Per column, the sum of the rows' weights."""
-        return np.bincount(self.column, weights[self.row] * self.values, self.columns)
+        return self._sums(self.column, self.row, weights, self.columns)
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:

@@ -100,7 +100,7 @@ def fit_chain(lists: list[np.ndarray], labels: np.ndarray) -> Chain:
     a classifier that did not see that row.
     """
     features, count = Sparse.of_lists(lists, BUCKETS), labels.shape[1]
-    features = features.only(np.bincount(features.column, minlength=BUCKETS) >= LEAST_ROWS)
+    features = features.only(features.counts(np.ones(len(lists))) >= LEAST_ROWS)
     fold = np.arange(len(lists)) % FOLDS
     earlier = np.zeros((len(lists), 0))
     chain = Chain(np.zeros((BUCKETS, count), np.float32), np.zeros((count, count)), np.zeros(count))
