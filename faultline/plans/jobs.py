@@ -11,7 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.operators import branches, bursts, checks, defects, export, history, origins, scoring, trees, walk_order, words
+from faultline.operators import (
+    branches,
+    bursts,
+    checks,
+    defects,
+    export,
+    history,
+    line_origins,
+    origins,
+    scoring,
+    trees,
+    walk_order,
+    words,
+)
+from faultline.plans import commit_risk as risk
 from faultline.plans import ingest, prediction
 from faultline.plans.sql import history_sql as run_history_sql
 from faultline.session import scratch_path
@@ -299,6 +313,16 @@ def renamed_files(spark: SparkSession, root: str) -> DataFrame:
     return origins.renamed_files(r.repositories, r.git_refs, r.commit_log, r.commit_parents, hunks)
 
 
+def removed_line_origins(spark: SparkSession, root: str) -> DataFrame:
+    r = read_raw(spark, root)
+    return line_origins.removed_line_origins(r.commit_log, r.commit_parents, read_table(spark, root, "diff_hunks"))
+
+
+def commit_risk(spark: SparkSession, root: str) -> DataFrame:
+    r = read_raw(spark, root)
+    return risk.commit_risk(r.commit_log, r.commit_parents, read_table(spark, root, "diff_hunks"))
+
+
 def branch_divergence(spark: SparkSession, root: str) -> DataFrame:
     r = read_raw(spark, root)
     return branches.branch_divergence(r.repositories, r.git_refs, r.commit_log, r.commit_parents)

@@ -1,6 +1,7 @@
 """Random histories, made up for the tests: merges, shallow ends, files that change, vanish and return."""
 
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 
 from tests.conftest import frame, sha
@@ -87,3 +88,60 @@ class History:
                 found.add(at)
                 waiting += self.parents[at]
         return found
+
+
+def edited(dice, lines, commit):
+    """``lines`` after random edits by ``commit``, as (hunks, removed lines, new lines)."""
+    hunks, removed, after, at = [], [], [], 0
+    while at <= len(lines):
+        kept = dice.randrange(0 if not hunks else 1, 9)
+        after += lines[at : at + kept]
+        at += kept
+        old, new = lines[at : at + dice.choice([0, 1, 1, 3, 30])], [commit] * dice.choice([0, 1, 2, 5])
+        if at <= len(lines) and (old or new):
+            starts = at + bool(old), len(after) + bool(new)
+            hunks.append((starts[0], len(old), starts[1], len(new)))
+            removed += old
+            after += new
+            at += len(old)
+    return hunks, removed, after
+
+
+def line_history(history):
+    """Hunks of files that are added, edited, renamed, swapped and deleted, and the writers of removed lines."""
+    dice, held, rows, removed = history.dice, {}, [], {}
+    for commit in history.known:
+        parent = history.first_parent(commit)
+        files = dict(held[parent]) if parent else {}
+        before, after, moves = dict(files), files, []
+        for name in dice.sample(["a", "b", "lib/c", "d"], dice.choice([1, 2, 3])):
+            if name not in before:
+                if name not in after:
+                    moves.append(("", name))
+                    after[name] = [commit] * dice.randrange(1, 30)
+            elif name in after and (action := dice.choice("eeeeedr")) != "e":
+                free = [n for n in "xyz" if n not in before and n not in after]
+                if action == "d" or free:
+                    new = free[0] if action == "r" else ""
+                    del after[name]
+                    moves.append((name, new))
+            else:
+                moves.append((name, name))
+        if len(moves) > 1 and all(old == new for old, new in moves[:2]):
+            (one, _), (two, _) = moves[:2]
+            moves[:2] = [(one, two), (two, one)]
+        for old, new in moves:
+            if not old:
+                hunks = [(0, 0, 1, len(after[new]))]
+            elif not new:
+                lines = before[old]
+                hunks = [(1, len(lines), 0, 0)] if lines else []
+                removed.setdefault(commit, Counter()).update(lines)
+            else:
+                hunks, gone, after[new] = edited(dice, before[old], commit)
+                # Renames without changed lines are noted as well.
+                hunks = hunks or [(0, 0, 0, 0)]
+                removed.setdefault(commit, Counter()).update(gone)
+            rows += [(*commit, old, new, i, *hunk, "t") for i, hunk in enumerate(hunks)]
+        held[commit] = after
+    return rows, removed
