@@ -27,8 +27,9 @@ from faultline.llm.common import stored, text_or_empty
 DEPTH = 5
 # Texts are scored in blocks of about this many bytes, which share one request for estimates.
 BLOCK_BYTES = 1 << 25
-# Contexts that share this many last bytes are weighed together.
-LOCAL_DEPTH = 2
+# Contexts that share this many last bytes are weighed together, and about as many grams in all.
+LOCAL_DEPTH = 3
+GRAMS_AT_ONCE = 1 << 16
 END = b"\xff"  # ends a text and stands before it; no UTF-8 text holds this byte
 SMOOTHING = 0.1
 _BYTES_AT_ONCE = 1 << 21
@@ -189,6 +190,14 @@ def _levels(keys: np.ndarray, counts: np.ndarray, depth: int) -> tuple[list[_Lev
     return levels, place, bits
 
 
+def _mixed(levels: list[_Level], chance: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add all ``levels``, the last one first, to what the shorter contexts of its nodes gave."""
+    chance, left = levels[-1].mix(chance, left)
+    for level in levels[-2::-1]:
+        chance, left = level.mix(chance[level.up], left[level.up])
+    return chance, left
+
+
 def _gram_columns(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return rows["key"].to_numpy(), rows["n"].to_numpy().astype(float)
 
@@ -198,34 +207,38 @@ def estimates(counts: DataFrame, depth: int = DEPTH) -> DataFrame:
 
     ``counts`` (key, n) holds the training count of every gram that will be asked for, also
     of those never seen in training; a node without counts gives both bits one half.  The
-    contexts that end in the same ``LOCAL_DEPTH`` bytes form a branch of the tree, which one
-    task weighs; shorter contexts, at most 257, are weighed on the driver.
+    contexts that end in the same ``LOCAL_DEPTH`` bytes form a branch of the tree.  One task
+    weighs some branches at a time, whose number follows the grams.  Shorter contexts are weighed
+    on the driver, however large the corpus: UTF-8 has about 33,000 pairs of bytes, with up to
+    150 nodes each and far fewer in most corpora.
     """
+    inner = np.int64((1 << 8 * LOCAL_DEPTH) - 1)  # node and context, one byte shorter than a branch
 
-    def branch(rows: pa.Table) -> pa.Table:
+    def branches(rows: pa.Table) -> pa.Table:
         top = _levels(*_gram_columns(rows), depth)[0][-1]
-        return pa.table({"node": top.node & 0xFFFF, "zeros": top.zeros, "ones": top.ones, "below": top.weighted})
+        short = top.shorter(LOCAL_DEPTH - 1)
+        return pa.table({"node": short.node, "zeros": short.zeros, "ones": short.ones, "below": short.below})
 
-    grams_of = counts.groupBy((F.shiftright("key", 8) % (1 << 8 * LOCAL_DEPTH)).alias("branch"))
+    groups = counts.count() // GRAMS_AT_ONCE + 1
+    branch = F.shiftright("key", 8) % (1 << 8 * LOCAL_DEPTH)
+    grams_of = counts.groupBy(F.pmod(F.xxhash64(branch), F.lit(groups)).alias("branches"))
     found = (
-        grams_of.applyInArrow(branch, "node long, zeros double, ones double, below double")
+        grams_of.applyInArrow(branches, "node long, zeros double, ones double, below double")
         .groupBy("node")
         .agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "below")])
         .toArrow()
+        .sort_by("node")
     )
-    last = _Level(*(found[c].to_numpy() for c in ("node", "zeros", "ones", "below")))
-    first = last.shorter(0)
-    chance, left = first.mix(np.zeros(len(first.node)), np.ones(len(first.node)))
-    mixed = np.zeros((2, 1 << 16))
-    mixed[:, last.node] = last.mix(chance[last.up], left[last.up])
+    levels = [_Level(*(found[c].to_numpy() for c in ("node", "zeros", "ones", "below")))]
+    for size in range(LOCAL_DEPTH - 2, -1, -1):
+        levels.append(levels[-1].shorter(size))
+    nodes, roots = levels[0].node, len(levels[-1].node)
+    outer = np.stack(_mixed(levels, np.zeros(roots), np.ones(roots)))
 
     def values(rows: pa.Table) -> pa.Table:
         keys, own = _gram_columns(rows)
         levels, place, bits = _levels(keys, own, depth)
-        chance, left = levels[-1].mix(*mixed[:, levels[-1].node & 0xFFFF])
-        for level in levels[-2::-1]:
-            chance, left = level.mix(chance[level.up], left[level.up])
-        one = chance[place]
+        one = _mixed(levels, *outer[:, np.searchsorted(nodes, levels[-1].node & inner)])[0][place]
         return pa.table({"key": keys, "value": np.log10(np.where(bits == 1, one, 1 - one)).sum(axis=0)})
 
     return grams_of.applyInArrow(values, "key long, value double")

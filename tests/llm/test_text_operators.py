@@ -237,6 +237,24 @@ def test_likelihoods_match_direct_weighting(spark):
         math.log10((c + 0.1) / (6 + 0.1 * 4)) for c in (2, 3)))
 
 
+def test_branches_weighed_apart_give_one_model(spark, monkeypatch):
+    dice = random.Random(5)
+    text = " ".join(dice.choice(["the", "then", "ether", "été", "other", "hen", "漢字"]) + dice.choice("abcd") for _ in range(3000))
+    keys, counts = np.unique(np.concatenate(list(language_model.grams(text.encode()))), return_counts=True)
+    counts[::9] = 0
+    monkeypatch.setattr(language_model, "GRAMS_AT_ONCE", 100)
+    rows = spark.createDataFrame(list(zip(keys.tolist(), counts.tolist(), strict=True)), "key long, n long")
+    found = {r.key: r.value for r in language_model.estimates(rows).collect()}
+    # All contexts in one place.
+    monkeypatch.setattr(language_model, "LOCAL_DEPTH", 0)
+    levels, place, bits = language_model._levels(keys, counts.astype(float), language_model.DEPTH)
+    roots = len(levels[-1].node)
+    one = language_model._mixed(levels, np.zeros(roots), np.ones(roots))[0][place]
+    want = np.log10(np.where(bits == 1, one, 1 - one)).sum(axis=0)
+    assert len(found) == len(keys) > 500
+    assert [found[k] for k in keys.tolist()] == pytest.approx(want.tolist(), abs=1e-9)
+
+
 def test_counts_follow_edits(spark):
     docs = frame(spark, TEXTS).withColumn("edits", F.expr("array(struct(3L as start, 9L as stop, 'it''s' as text), struct(0L as start, 0L as stop, ' ' as text))"))
     rows = token_counts.recount_edited(token_counts.count_tokens(docs)).collect()
