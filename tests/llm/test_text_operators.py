@@ -239,7 +239,7 @@ def test_likelihoods_match_direct_weighting(spark):
 
 def test_branches_weighed_apart_give_one_model(spark, monkeypatch):
     dice = random.Random(5)
-    text = " ".join(dice.choice(["the", "then", "ether", "été", "other", "hen", "漢字"]) + dice.choice("abcd") for _ in range(3000))
+    text = " ".join(dice.choice(["the", "then", "ether", "été", "other", "hen", "漢字"]) + dice.choice("abcdefghijkl") for _ in range(3000))
     keys, counts = np.unique(np.concatenate(list(language_model.grams(text.encode()))), return_counts=True)
     counts[::9] = 0
     monkeypatch.setattr(language_model, "GRAMS_AT_ONCE", 100)
