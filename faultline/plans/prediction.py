@@ -16,55 +16,66 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.ml.functions import vector_to_array
 
 from faultline.functions import messages as M
 from faultline.functions.formatting import epoch_seconds
 from faultline.operators.ranking import position_within
+from faultline.session import checkpoint_root
 
 FEATURES = ("commits", "fixes", "fix_ratio", "recent_fix_score")
 
 
-def file_events(commits: DataFrame, file_paths: DataFrame) -> DataFrame:
-    """Distinct (repo, filename, hash) with commit time (epoch seconds) and fix flag."""
-    per_commit = commits.groupBy("repo", "hash").agg(
+def _weight(end: str) -> Column:
+    """How much a fix at ``t`` counts in the window from ``lo`` to ``end``."""
+    span = F.greatest(F.col(end) - F.col("lo"), F.lit(1))
+    return 1.0 / (1.0 + F.exp(-12.0 * ((F.col("t") - F.col("lo")) / span) + 12.0))
+
+
+def _features(counts: DataFrame, window: str) -> DataFrame:
+    """(repo, filename, label) with the features of one ``window``, for files with a commit in it."""
+    out = counts.where(F.col(f"{window}.commits") > 0).select("repo", "filename", "label", f"{window}.*")
+    return out.withColumn("fix_ratio", F.col("fixes") / F.col("commits"))
+
+
+def file_counts(commits: DataFrame, file_paths: DataFrame, cut_quantile: float = 0.8) -> DataFrame:
+    """(repo, filename, early, whole, label): each file's counts before the cut and over all time.
+
+    Windows and weights are worked out on the commits, so the file rows are read and
+    combined once for both windows.
+    """
+    files = file_paths.select("repo", F.col("commit_hash").alias("hash"), F.col("name").alias("filename"))
+    dated = commits.groupBy("repo", "hash").agg(
         F.bool_or(M.export_fix("message")).alias("is_fix"), F.max(epoch_seconds("commit_timestamp")).alias("t")
     )
-    files = file_paths.select("repo", F.col("commit_hash").alias("hash"), F.col("name").alias("filename")).distinct()
-    return files.join(per_commit, ["repo", "hash"]).where(F.col("t").isNotNull())
-
-
-def _features(events: DataFrame, window: DataFrame) -> DataFrame:
-    """Per file, features over events inside [lo, hi] of its repository's window."""
-    ev = events.join(window, "repo").where((F.col("t") >= F.col("lo")) & (F.col("t") <= F.col("hi")))
-    span = F.greatest(F.col("hi") - F.col("lo"), F.lit(1))
-    pos = (F.col("t") - F.col("lo")) / span
-    weight = 1.0 / (1.0 + F.exp(-12.0 * pos + 12.0))
-    out = ev.groupBy("repo", "filename").agg(
-        F.count(F.lit(1)).cast("double").alias("commits"),
-        F.count_if("is_fix").cast("double").alias("fixes"),
-        F.sum(F.when(F.col("is_fix"), weight).otherwise(F.lit(0.0))).alias("recent_fix_score"),
+    dated = dated.where(F.col("t").isNotNull()).join(files.select("repo", "hash").distinct(), ["repo", "hash"], "left_semi")
+    bounds = dated.groupBy("repo").agg(
+        F.min("t").alias("lo"), F.percentile_approx("t", cut_quantile, 10000).alias("cut"), F.max("t").alias("hi")
+    )
+    dated = dated.join(bounds, "repo").select(
+        "repo", "hash", "is_fix", (F.col("t") <= F.col("cut")).alias("is_early"), _weight("cut").alias("early"), _weight("hi").alias("whole")
+    )
+    rows = files.join(dated, ["repo", "hash"]).dropDuplicates(["repo", "hash", "filename"])
+
+    def counts(name: str, inside: Column) -> Column:
+        fix = inside & F.col("is_fix")
+        return F.struct(
+            F.count_if(inside).cast("double").alias("commits"),
+            F.count_if(fix).cast("double").alias("fixes"),
+            F.sum(F.when(fix, F.col(name)).otherwise(F.lit(0.0))).alias("recent_fix_score"),
+        ).alias(name)
+
+    later = F.count_if(~F.col("is_early") & F.col("is_fix")) > 0
+    return rows.groupBy("repo", "filename").agg(
+        counts("early", F.col("is_early")), counts("whole", F.lit(True)), later.cast("double").alias("label")
     )
-    return out.withColumn("fix_ratio", F.col("fixes") / F.col("commits"))
 
 
 def training_set(commits: DataFrame, file_paths: DataFrame, cut_quantile: float = 0.8) -> DataFrame:
     """Per file: features before the cut and ``label`` (1.0 if fixed after it)."""
-    events = file_events(commits, file_paths)
-    bounds = events.select("repo", "hash", "t").distinct().groupBy("repo").agg(
-        F.min("t").alias("lo"), F.percentile_approx("t", cut_quantile, 10000).alias("cut")
-    )
-    before = _features(events, bounds.select("repo", "lo", F.col("cut").alias("hi")))
-    after = (
-        events.join(bounds, "repo")
-        .where((F.col("t") > F.col("cut")) & F.col("is_fix"))
-        .select("repo", "filename")
-        .distinct()
-        .withColumn("label", F.lit(1.0))
-    )
-    return before.join(after, ["repo", "filename"], "left").fillna({"label": 0.0})
+    return _features(file_counts(commits, file_paths, cut_quantile), "early")
 
 
 def fit(train: DataFrame, reg_param: float = 0.01):
@@ -82,12 +93,11 @@ def score(assembler, model, features: DataFrame) -> DataFrame:
 
 def bugspot_prediction(commits: DataFrame, file_paths: DataFrame, limit: int | None = None) -> DataFrame:
     """Per repository, every file by its chance to get a fix next, or the first ``limit`` of them."""
-    train = training_set(commits, file_paths)
-    assembler, model = fit(train)
-    events = file_events(commits, file_paths)
-    window = events.groupBy("repo").agg(F.min("t").alias("lo"), F.max("t").alias("hi"))
-    current = _features(events, window)
-    scored = score(assembler, model, current)
+    checkpoint_root(commits.sparkSession)
+    # One row per file; training reads it many times.
+    counts = file_counts(commits, file_paths).checkpoint()
+    assembler, model = fit(_features(counts, "early"))
+    scored = score(assembler, model, _features(counts, "whole").drop("label"))
     top = position_within(scored, ["repo"], [F.col("fix_probability").desc(), F.col("filename").asc()])
     top = top.withColumnRenamed("position", "rank")
     if limit is not None:
