@@ -60,3 +60,20 @@ def test_refresh_makes_up_no_names(spark):
     ingest.incremental_refresh(spark, RawHistory(**made.tables(spark)), root, below=below)
     people = read_store(spark, root, below).collaborators.where(F.col("email") == "gone@x").collect()
     assert [r["name"] for r in people] == [None]
+
+
+def test_each_row_is_worked_out_once_for_a_write(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def noted(name):
+        seen.add(1)
+        return name
+
+    empty = read_store(spark, str(tmp_path / "none"))
+    files = spark.range(100).select(F.lit("org/a").alias("repo"), F.lit("c").alias("commit_hash"), noted(F.col("id").cast("string")).alias("name"))
+    replaced = spark.createDataFrame([("org/a",), ("org/b",)], "repo string")
+    history = History(empty.commits, files, empty.collaborators)
+    store = write_history(spark, str(tmp_path / "store"), history, replaced=replaced)
+    assert seen.value == 100
+    assert store.file_paths.count() == 100 and store.commits.count() == 0
