@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from faultline.llm import decontamination, exact_dedup, segmentation, simhash, toxicity
-from faultline.llm.common import stored
+from faultline.session import stored
 from faultline.sources.tables import table_path
 
 

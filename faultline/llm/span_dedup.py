@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultline.llm.common import WORD_BYTES, keyed, saved, stored
+from faultline.llm.common import WORD_BYTES, keyed, saved
 
 # A sentence ends after a stop mark, at a line end, or where a capital follows without a stop
 # mark, as in headings, lists and passages pasted into other text.

@@ -21,44 +21,34 @@ from pyspark.sql import functions as F
 
 from faultline.operators.history import commit_records, distinct_commits
 from faultline.operators.ranking import top_per_group
-from faultline.session import checkpoint_root
+from faultline.session import checkpoint_root, stored
 
 _CHECKPOINT_EVERY = 4
 
 
-def _content() -> Column:
-    """An entry's kind and object hash in few bytes: a mark, then the hash.
+def _key(text: str) -> Column:
+    """A number that stands for a hash of the raw tables (NULL for NULL), a fraction of its size.
 
-    Hashes are stored as bytes ('f' file, 't' directory), which halves what a walk moves, and
-    any other text as it is ('F', 'T').
+    It has 63 bits, so two of a million trees share one with odds of 1 to 18 million.  The lowest
+    bit is free.
     """
-    is_tree, packed = F.col("kind") == "tree", F.unhex("object_hash")
-    return F.when(
-        F.lower(F.hex(packed)) == F.col("object_hash"), F.concat(F.when(is_tree, F.lit(b"t")).otherwise(F.lit(b"f")), packed)
-    ).otherwise(F.concat(F.when(is_tree, F.lit(b"T")).otherwise(F.lit(b"F")), F.encode("object_hash", "utf-8")))
-
-
-def _object_hash(content: str, marks: tuple[bytes, bytes]) -> Column:
-    """The object hash in ``content`` if it has one of the ``marks`` for (bytes, text), else NULL."""
-    mark, rest = F.substring(content, 1, 1), F.substring(content, 2, 1 << 30)
-    return F.when(mark == F.lit(marks[0]), F.lower(F.hex(rest))).when(mark == F.lit(marks[1]), F.decode(rest, "utf-8"))
+    return F.when(F.col(text).isNotNull(), F.xxhash64(text).bitwiseAND(F.lit(-2).cast("long")))
 
 
 def _trees(tree_entries: DataFrame) -> DataFrame:
-    """(repo, tree_hash, entries): each directory as one row with a map from names to content.
+    """(repo, tree, entries): each directory as one row with a map from names to content.
 
-    Submodules are left out.  The table is hash-partitioned on (repo, tree_hash) and kept for the
-    walk, so it is shuffled once and each level only moves the frontier.
+    Content is the key of the object, plus 1 for a directory.  Submodules are left out.  The table
+    is hash-partitioned on (repo, tree) and kept for the walk, so it is shuffled once and each
+    level only moves the frontier.
     """
     spark = tree_entries.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     entries = tree_entries.where(F.col("kind").isin("blob", "tree")).select(
-        "repo", "tree_hash", "entry_name", _content().alias("content")
-    )
-    entries = entries.repartition(n, "repo", "tree_hash").dropDuplicates(["repo", "tree_hash", "entry_name"])
-    trees = entries.groupBy("repo", "tree_hash").agg(
-        F.map_from_entries(F.collect_list(F.struct("entry_name", "content"))).alias("entries")
+        "repo", _key("tree_hash").alias("tree"), "entry_name", (_key("object_hash") + (F.col("kind") == "tree").cast("long")).alias("content")
     )
+    entries = entries.repartition(n, "repo", "tree").dropDuplicates(["repo", "tree", "entry_name"])
+    trees = entries.groupBy("repo", "tree").agg(F.map_from_entries(F.collect_list(F.struct("entry_name", "content"))).alias("entries"))
     return trees.persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -73,17 +63,17 @@ def _level(frontier: DataFrame, trees: DataFrame) -> DataFrame:
     path = F.concat("prefix", "name").alias("path")
     is_new = F.col("new_tree").isNotNull()
     lone = frontier.where("new_tree is null or old_tree is null").select(
-        *keys, is_new.alias("is_new"), F.coalesce("new_tree", "old_tree").alias("tree_hash")
+        *keys, is_new.alias("is_new"), F.coalesce("new_tree", "old_tree").alias("tree")
     )
-    lone = lone.join(trees, ["repo", "tree_hash"]).select(*keys, "is_new", F.explode("entries").alias("name", "content"))
+    lone = lone.join(trees, ["repo", "tree"]).select(*keys, "is_new", F.explode("entries").alias("name", "content"))
     lone = lone.select(
         "repo", "root_key", path, F.when(F.col("is_new"), F.col("content")).alias("new"), F.when(~F.col("is_new"), F.col("content")).alias("old")
     )
     both = frontier.where("new_tree is not null and old_tree is not null")
     for side in ("new", "old"):
-        held = trees.select("repo", F.col("tree_hash").alias(f"{side}_tree"), F.col("entries").alias(side))
+        held = trees.select("repo", F.col("tree").alias(f"{side}_tree"), F.col("entries").alias(side))
         both = both.join(held, ["repo", f"{side}_tree"], "left").drop(f"{side}_tree")
-    none = F.create_map().cast("map<string,binary>")
+    none = F.create_map().cast("map<string,long>")
     paired = F.map_zip_with(F.coalesce("new", none), F.coalesce("old", none), lambda _, new, old: F.struct(new.alias("new"), old.alias("old")))
     changed = F.map_filter(paired, lambda _, sides: ~sides["new"].eqNullSafe(sides["old"]))
     both = both.select(*keys, F.explode(changed).alias("name", "sides"))
@@ -93,11 +83,11 @@ def _level(frontier: DataFrame, trees: DataFrame) -> DataFrame:
 def walk_trees(roots: DataFrame, tree_entries: DataFrame) -> DataFrame:
     """Changes between tree pairs.
 
-    ``roots``: (repo, root_key, new_tree, old_tree); either tree may be NULL (a
-    NULL old tree lists every file of the new one as added).  Returns
-    (repo, root_key, name, change, object_hash) with change 'added', 'deleted'
-    or 'modified' for blobs (files and symlinks); submodules never appear.
-    The result is checkpointed and the per-level caches are released.
+    ``roots``: (repo, root_key, new_tree, old_tree) with the keys of the trees; either may be
+    NULL (a NULL old tree lists every file of the new one as added).  Returns
+    (repo, root_key, name, change, object) with change 'added', 'deleted' or 'modified' for
+    blobs (files and symlinks) and the key of their content; submodules never appear.
+    The result is stored and the per-level caches are released.
     """
     checkpoint_root(roots.sparkSession)
     trees = _trees(tree_entries)
@@ -106,8 +96,8 @@ def walk_trees(roots: DataFrame, tree_entries: DataFrame) -> DataFrame:
     outputs = []
     cached = [trees]
     level = 0
-    new_file, old_file = (_object_hash(side, (b"f", b"F")) for side in ("new", "old"))
-    new_sub, old_sub = (_object_hash(side, (b"t", b"T")) for side in ("new", "old"))
+    new_file, old_file = (F.when(F.col(side).bitwiseAND(1) == 0, F.col(side)) for side in ("new", "old"))
+    new_sub, old_sub = (F.when(F.col(side).bitwiseAND(1) == 1, F.col(side) - 1) for side in ("new", "old"))
     change = (
         F.when(new_file.isNotNull() & old_file.isNotNull(), F.lit("modified"))
         .when(new_file.isNotNull(), F.lit("added"))
@@ -123,7 +113,7 @@ def walk_trees(roots: DataFrame, tree_entries: DataFrame) -> DataFrame:
             cached.append(step)
         outputs.append(
             step.where(new_file.isNotNull() | old_file.isNotNull()).select(
-                "repo", "root_key", F.col("path").alias("name"), change.alias("change"), F.coalesce(new_file, old_file).alias("object_hash")
+                "repo", "root_key", F.col("path").alias("name"), change.alias("change"), F.coalesce(new_file, old_file).alias("object")
             )
         )
         frontier = step.select(
@@ -134,7 +124,7 @@ def walk_trees(roots: DataFrame, tree_entries: DataFrame) -> DataFrame:
     out = outputs[0]
     for o in outputs[1:]:
         out = out.unionByName(o)
-    out = out.checkpoint(eager=True)
+    out = stored(out)
     for df in cached:
         df.unpersist()
     return out
@@ -221,15 +211,17 @@ def changed_files(
     deletion and an addition; a commit with no usable parent adds all its files.  Merges are
     left out unless ``merges`` is set; ``with_object`` adds the content's object_hash.
     """
-    pairs = first_parent_pairs(commit_log, commit_parents, merges).withColumn(
-        "root_key", F.concat_ws("\u0000", F.col("new_tree"), F.coalesce(F.col("old_tree"), F.lit("")))
-    )
-    roots = pairs.select("repo", "root_key", "new_tree", "old_tree").distinct()
-    columns = ["name", "change", *(["object_hash"] if with_object else [])]
-    changes = walk_trees(roots, tree_entries).select("repo", "root_key", *columns)
-    return pairs.select("repo", "commit_hash", "root_key").join(changes, ["repo", "root_key"]).select(
-        "repo", "commit_hash", *columns
-    )
+    log = distinct_commits(commit_log).select("repo", "hash", _key("tree_hash").alias("tree_hash"))
+    pairs = stored(first_parent_pairs(log, commit_parents, merges).where(~F.col("new_tree").eqNullSafe(F.col("old_tree"))))
+    # Commits that make the same step from tree to tree are walked once.
+    pairs = pairs.withColumn("root_key", F.xxhash64("new_tree", F.coalesce("old_tree", F.lit(0))))
+    changes = walk_trees(pairs.select("repo", "root_key", "new_tree", "old_tree").distinct(), tree_entries)
+    columns = ["name", "change"]
+    if with_object:
+        objects = tree_entries.where("kind = 'blob'").select("repo", _key("object_hash").alias("object"), "object_hash").distinct()
+        changes = changes.join(objects, ["repo", "object"])
+        columns.append("object_hash")
+    return pairs.select("repo", "commit_hash", "root_key").join(changes, ["repo", "root_key"]).select("repo", "commit_hash", *columns)
 
 
 def commit_change_counts(commit_log: DataFrame, commit_parents: DataFrame, tree_entries: DataFrame) -> DataFrame:
@@ -272,7 +264,7 @@ def co_changed_files(
     """
     changes = changed_files(commit_log, commit_parents, tree_entries).select("repo", "commit_hash", "name")
     often = changes.groupBy("repo", "name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_commits)
-    kept = changes.join(often.select("repo", "name"), ["repo", "name"], "left_semi").checkpoint()
+    kept = stored(changes.join(often.select("repo", "name"), ["repo", "name"], "left_semi"))
     widths = kept.groupBy("repo", "commit_hash").agg(F.count(F.lit(1)).alias("n"))
     widest = top_per_group(widths, ["repo"], [F.col("n").desc(), F.col("commit_hash")], min_commits - 1)
     others = kept.join(widest, ["repo", "commit_hash"], "left_anti")

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution (runtime coalescing,
 # skew-join splitting, broadcast of sides measured small at run time), UTC
@@ -52,3 +52,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet under the shared checkpoint folder and read back.
+
+    This takes a fraction of the room of a checkpoint, whose rows are not compressed.
+    """
+    path = scratch_path(df.sparkSession, "rows")
+    df.write.parquet(path, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -26,7 +26,10 @@ def test_directories_are_compared_as_one_row_each(spark):
     listed = {"old": old, "new": new, "sub": [("x", "blob", "tail f")], sha("dir"): [("y", "blob", sha("y"))]}
     rows = [(REPO, tree, name, kind, "0", obj) for tree, held in listed.items() for name, kind, obj in held]
     entries = frame(spark, rows, "tree_entries")
-    assert trees._trees(entries).count() == len(listed)
+    held = trees._trees(entries)
+    assert held.count() == len(listed)
+    # Names lead to numbers, not to whole hashes, as these maps are what a walk moves.
+    assert dict(held.dtypes)["entries"] == "map<string,bigint>"
     parents = frame(spark, [(REPO, "c1", "c0", 0)], "commit_parents")
     got = trees.changed_files(_log(spark, ["old", "new"]), parents, entries, with_object=True).where("commit_hash = 'c1'")
     assert {tuple(r)[2:] for r in got.collect()} == {
