@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from faultline.functions import messages as M
 from faultline.operators.graph import BLOCK_COMMITS, reaching_bits
 from faultline.operators.history import HEADS_PREFIX, branch_heads, commit_records
+from faultline.session import stored
 
 _BRANCHES = 62
 _HEAD = 1
@@ -57,12 +58,12 @@ def branch_divergence(
 
     ``merge_bases`` are the commits in both histories that no other such commit builds on.
     """
-    heads = branch_heads(repositories, git_refs).checkpoint()
-    branches = _numbered(heads, git_refs, commit_log).checkpoint()
-    reached = _reached(heads, branches, commit_log, commit_parents, block_commits).checkpoint()
+    heads = stored(branch_heads(repositories, git_refs))
+    branches = stored(_numbered(heads, git_refs, commit_log))
+    reached = stored(_reached(heads, branches, commit_log, commit_parents, block_commits))
     in_head = F.col("value").bitwiseAND(_HEAD) == 1
     # Few sets of branches occur, however many commits there are.
-    sets = reached.groupBy("repo", "part", "value").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    sets = stored(reached.groupBy("repo", "part", "value").agg(F.count(F.lit(1)).alias("n")))
     counts = sets.select("repo", "part", F.explode(_bits(F.col("value"))).alias("bit"), "n", in_head.alias("shared"))
     counts = counts.groupBy("repo", "part", "bit").agg(
         F.sum(F.when(F.col("shared"), 0).otherwise(F.col("n"))).alias("ahead"),
@@ -110,7 +111,7 @@ def cherry_picks(commit_log: DataFrame, commit_parents: DataFrame, diff_hunks: D
     Returns (repo, hash, original_hash, copies); the original has a row too.
     """
     dated = commit_records(commit_log).select("repo", "hash", "commit_timestamp")
-    changes = commit_changes(commit_log, commit_parents, diff_hunks).join(dated, ["repo", "hash"]).checkpoint()
+    changes = stored(commit_changes(commit_log, commit_parents, diff_hunks).join(dated, ["repo", "hash"]))
     first = F.min(F.struct(F.isnull("commit_timestamp"), "commit_timestamp", "hash"))
     groups = changes.groupBy("repo", "change").agg(first["hash"].alias("original_hash"), F.count(F.lit(1)).alias("copies"))
     groups = groups.where("copies > 1")
@@ -129,11 +130,11 @@ def missing_backports(
 
     Returns (repo, ref, hash, fixed_at).
     """
-    heads = branch_heads(repositories, git_refs).checkpoint()
-    branches = _numbered(heads, git_refs, commit_log).checkpoint()
+    heads = stored(branch_heads(repositories, git_refs))
+    branches = stored(_numbered(heads, git_refs, commit_log))
     reached = _reached(heads, branches, commit_log, commit_parents, block_commits)
     changes = commit_changes(commit_log, commit_parents, diff_hunks)
-    held = reached.join(changes, ["repo", "hash"]).checkpoint()
+    held = stored(reached.join(changes, ["repo", "hash"]))
     fixes = commit_records(commit_log).where(M.opt_in_fix("message")).select(
         "repo", "hash", F.col("commit_timestamp").alias("fixed_at")
     )

@@ -4,7 +4,7 @@ import random
 from collections import deque
 from datetime import datetime, timedelta
 
-from faultline.operators import defects, history
+from faultline.operators import defects, graph, history
 from tests.conftest import frame, sha
 
 
@@ -130,6 +130,17 @@ def test_walk_over_many_blocks_matches_brute_force(spark):
     assert got == {(repo, h, d) for repo, head in heads for h, d in _depths(rows["commit_parents"], repo, head).items()}
 
 
+def test_rounds_of_a_large_repository_leave_small_ones_alone(spark, monkeypatch):
+    kept = []
+    store = graph.stored
+    monkeypatch.setattr(graph, "stored", lambda df: kept.append(store(df)) or kept[-1])
+    found = history.reachable_commits(*_skewed_history(spark)[1], block_commits=100)
+    assert {r["repo"] for r in found.select("repo").distinct().collect()} == {"big/one", "small/two"}
+    rounds = [df for df in kept if "fresh" in df.columns]
+    assert len(rounds) > 1
+    assert {r["repo"] for df in rounds for r in df.select("repo").distinct().collect()} == {"big/one"}
+
+
 def test_commits_ship_in_the_first_release_that_reaches_them(spark):
     rows, tables = _skewed_history(spark)
     got = defects.release_fixes(*tables[1:], block_commits=60).collect()
