@@ -11,7 +11,7 @@ from faultline.operators import checks
 from faultline.operators.export import export_rows
 from faultline.plans import ingest
 from faultline.session import scratch_path
-from faultline.sources.export import read_export, write_export
+from faultline.sources.export import read_export, with_score_text, write_export
 from faultline.sources.store import write_history
 from faultline.sources.tables import History, RawHistory, read_store
 from tests import golden
@@ -83,6 +83,9 @@ def test_export_takes_keywords_and_keeps_its_order(spark):
     score = {r["bug_spot_likelihood"] for r in export_rows(commits, files, keywords=["bug", "add"]).collect()}
     assert [round(s, 4) for s in score] == [0.6667]
     path = scratch_path(spark, "ordered")
-    write_export(export_rows(commits, files, with_position=False), path)
+    scored = export_rows(commits, files, with_position=False)
+    # The text comes with the score, so that the wide rows are not joined again for it.
+    assert with_score_text(scored) is scored
+    write_export(scored, path)
     rows = [(r["filename"], r["message"], r["bug_spot_likelihood"]) for r in read_export(spark, path).collect()]
     assert rows == [(n, m, "0.33333334") for n in ("a.go", "b.go") for m in ("add", "fix", "bug")]
