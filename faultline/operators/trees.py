@@ -131,19 +131,24 @@ def walk_trees(roots: DataFrame, tree_entries: DataFrame) -> DataFrame:
 
 
 def _directories(roots: DataFrame, tree_entries: DataFrame) -> DataFrame:
-    """(repo, root_key, prefix, tree_hash): every directory below each root tree, the root included."""
+    """(repo, root_key, prefix, tree): every directory below each root tree, the root included.
+
+    Trees are named by their keys, so that no whole hashes are moved.
+    """
     spark = roots.sparkSession
-    checkpoint_root(spark)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    below = tree_entries.where("kind = 'tree'").select("repo", "tree_hash", "entry_name", "object_hash")
-    below = below.repartition(n, "repo", "tree_hash").persist(StorageLevel.MEMORY_AND_DISK)
-    level = roots.select("repo", "root_key", F.lit("").alias("prefix"), F.col("root_key").alias("tree_hash"))
+    below = tree_entries.where("kind = 'tree'").select(
+        "repo", _key("tree_hash").alias("tree"), "entry_name", _key("object_hash").alias("object")
+    )
+    below = below.repartition(n, "repo", "tree").persist(StorageLevel.MEMORY_AND_DISK)
+    level = roots.select("repo", "root_key", F.lit("").alias("prefix"), F.col("root_key").alias("tree"))
     found = None
     while found is None or not level.isEmpty():
         found = level if found is None else found.unionByName(level)
-        level = level.join(below, ["repo", "tree_hash"]).select(
-            "repo", "root_key", F.concat("prefix", "entry_name", F.lit("/")).alias("prefix"), F.col("object_hash").alias("tree_hash")
-        ).checkpoint()
+        level = level.join(below, ["repo", "tree"]).select(
+            "repo", "root_key", F.concat("prefix", "entry_name", F.lit("/")).alias("prefix"), F.col("object").alias("tree")
+        )
+        level = stored(level)
     below.unpersist()
     return found
 
@@ -163,12 +168,12 @@ def file_snapshot(
     """
     if only_repos is not None:
         tree_entries = tree_entries.join(only_repos.select("repo").distinct(), "repo", "left_semi")
-    commits = distinct_commits(commit_log).select("repo", F.col("hash").alias("commit_hash"), F.col("tree_hash").alias("root_key"))
+    commits = distinct_commits(commit_log).select("repo", F.col("hash").alias("commit_hash"), _key("tree_hash").alias("root_key"))
     folders = _directories(commits.select("repo", "root_key").distinct(), tree_entries)
-    folders = commits.join(folders, ["repo", "root_key"]).select("repo", "commit_hash", "prefix", "tree_hash")
+    folders = commits.join(folders, ["repo", "root_key"]).select("repo", "commit_hash", "prefix", "tree")
     columns = ["object_hash"] if with_object else []
-    files = tree_entries.where("kind = 'blob'").select("repo", "tree_hash", "entry_name", *columns)
-    return folders.join(files, ["repo", "tree_hash"]).select(
+    files = tree_entries.where("kind = 'blob'").select("repo", _key("tree_hash").alias("tree"), "entry_name", *columns)
+    return folders.join(files, ["repo", "tree"]).select(
         "repo", "commit_hash", F.concat("prefix", "entry_name").alias("name"), *columns
     )
 

@@ -49,3 +49,14 @@ def test_snapshots_store_no_file_rows(spark):
     files = trees.file_snapshot(_log(spark, roots), frame(spark, rows, "tree_entries"))
     assert files.distinct().count() == 20 * 1000
     assert _size(checkpoint_root(spark)) - before < 100_000
+
+
+def test_snapshots_walk_numbers_instead_of_hashes(spark):
+    rows = [(REPO, "root", "lib", "tree", "0", "sub"), (REPO, "sub", "deep", "tree", "0", "end"), (REPO, "end", "f", "blob", "0", sha("f"))]
+    entries = frame(spark, rows, "tree_entries")
+    roots = _log(spark, ["root", "gone"]).select("repo", trees._key("tree_hash").alias("root_key"))
+    folders = trees._directories(roots, entries)
+    assert dict(folders.dtypes)["tree"] == "bigint"
+    assert sorted(r.prefix for r in folders.collect()) == ["", "", "lib/", "lib/deep/"]
+    got = trees.file_snapshot(_log(spark, ["root", "gone"]), entries, with_object=True).collect()
+    assert [tuple(r) for r in got] == [(REPO, "c0", "lib/deep/f", sha("f"))]
