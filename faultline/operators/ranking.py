@@ -6,9 +6,9 @@ helpers instead range-partition the rows by (group, order), so a large group is
 spread over many consecutive partitions, and fix up each partition's offsets
 from a small per-partition summary (at most partitions + groups rows).
 
-The sorted rows are checkpointed once (to the shared checkpoint folder) so the
+The sorted rows are stored once (in the shared checkpoint folder) so the
 partition numbers used by the summary and by the rows are the same computation
-even if tasks are retried.
+even if tasks are retried.  The summary is sent to the rows, which stay where they are.
 """
 
 from __future__ import annotations
@@ -18,20 +18,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultline.session import checkpoint_root
+from faultline.session import stored
 
 _PID = "__pid"
 _IDX = "__idx"
 
 
 def _sorted_tagged(df: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    checkpoint_root(df.sparkSession)
     tagged = (
         df.orderBy(*[F.col(g).asc() for g in group], *order)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_IDX, F.monotonically_increasing_id())
     )
-    return tagged.checkpoint(eager=True)
+    return stored(tagged)
 
 
 def position_within(
@@ -49,7 +48,7 @@ def position_within(
     )
     before = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     per_part = per_part.withColumn("__before", F.coalesce(F.sum("__n").over(before), F.lit(0)))
-    out = tagged.join(per_part.select(_PID, *group, "__first", "__before"), [_PID, *group])
+    out = tagged.join(F.broadcast(per_part.select(_PID, *group, "__first", "__before")), [_PID, *group])
     pos = (F.col(_IDX) - F.col("__first") + F.col("__before") + 1).cast("long")
     return out.withColumn(name, pos).drop(_PID, _IDX, "__first", "__before")
 
@@ -77,7 +76,7 @@ def previous_within(
     per_part = per_part.withColumn("__carry", F.lag("__last").over(across)).select(
         _PID, *group, "__first", "__carry"
     )
-    out = out.join(per_part, [_PID, *group])
+    out = out.join(F.broadcast(per_part), [_PID, *group])
     for c in columns:
         out = out.withColumn(
             prefix + c,

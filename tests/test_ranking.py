@@ -43,3 +43,11 @@ def test_top_per_group(spark):
     for g in {r[0] for r in rows}:
         want.update((g, r[2]) for r in sorted([r for r in rows if r[0] == g], key=lambda r: (-r[1], r[2]))[:3])
     assert got == want
+
+
+def test_rows_stay_in_place_when_they_get_positions(spark, capsys):
+    df = spark.createDataFrame(_rows(50), "g string, v int, k string")
+    for found in (position_within(df, ["g"], [F.col("k")]), previous_within(df, ["g"], [F.col("k")], ["v"])):
+        found.explain()
+        plan = capsys.readouterr().out
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
