@@ -15,10 +15,13 @@ the frontier checkpointed every few levels to bound lineage).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultline.functions.formatting import rfc3339_to_utc
 from faultline.operators.history import commit_records, distinct_commits
 from faultline.operators.ranking import top_per_group
 from faultline.session import checkpoint_root, stored
@@ -124,7 +127,8 @@ def walk_trees(roots: DataFrame, tree_entries: DataFrame) -> DataFrame:
     out = outputs[0]
     for o in outputs[1:]:
         out = out.unionByName(o)
-    out = stored(out)
+    # Few rows are left in each part of each level.
+    out = stored(out.coalesce(int(roots.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     for df in cached:
         df.unpersist()
     return out
@@ -178,14 +182,16 @@ def file_snapshot(
     )
 
 
-def first_parent_pairs(commit_log: DataFrame, commit_parents: DataFrame, merges: bool = False) -> DataFrame:
+def first_parent_pairs(
+    commit_log: DataFrame, commit_parents: DataFrame, merges: bool = False, columns: Sequence[str] = ()
+) -> DataFrame:
     """Commits with their tree and their first parent's tree.
 
-    (repo, commit_hash, new_tree, old_tree); old_tree is NULL for root commits
+    (repo, commit_hash, new_tree, old_tree) and the ``columns`` of the log; old_tree is NULL for root commits
     and for parents missing from the log.  Commits with more than one parent
     are left out unless ``merges`` is set.
     """
-    commits = distinct_commits(commit_log).select("repo", "hash", "tree_hash")
+    commits = distinct_commits(commit_log).select("repo", "hash", "tree_hash", *columns)
     edges = commit_parents.select("repo", "hash", "parent_index", "parent_hash").dropDuplicates(
         ["repo", "hash", "parent_index"]
     )
@@ -200,7 +206,25 @@ def first_parent_pairs(commit_log: DataFrame, commit_parents: DataFrame, merges:
         joined = joined.where(F.coalesce(F.col("n_parents"), F.lit(0)) <= 1)
     joined = joined.withColumn("p0", F.when(F.col("has_first") > 0, F.col("p0")))
     joined = joined.join(parent_trees, ["repo", "p0"], "left")
-    return joined.select("repo", F.col("hash").alias("commit_hash"), F.col("tree_hash").alias("new_tree"), "old_tree")
+    return joined.select("repo", F.col("hash").alias("commit_hash"), F.col("tree_hash").alias("new_tree"), "old_tree", *columns)
+
+
+def tree_steps(
+    commit_log: DataFrame, commit_parents: DataFrame, tree_entries: DataFrame, merges: bool = False, **columns: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Commits with the step they make from tree to tree, and the paths that each step changes.
+
+    The first is (repo, commit_hash, root_key) with the given ``columns`` worked out from the log;
+    commits that change nothing have a row too.  The second is (repo, root_key, name, change,
+    object).  Counting over commits before the steps meet their paths moves no commit hashes.
+    """
+    log = commit_log.select("repo", "hash", _key("tree_hash").alias("tree_hash"), *[c.alias(name) for name, c in columns.items()])
+    # Commits that make the same step are walked once.
+    step = F.xxhash64("new_tree", F.coalesce("old_tree", F.lit(0))).alias("root_key")
+    commits = first_parent_pairs(log, commit_parents, merges, list(columns))
+    commits = stored(commits.select("repo", "commit_hash", step, "new_tree", "old_tree", *columns))
+    changes = walk_trees(commits.select("repo", "root_key", "new_tree", "old_tree").distinct(), tree_entries)
+    return commits.select("repo", "commit_hash", "root_key", *columns), changes
 
 
 def changed_files(
@@ -216,30 +240,25 @@ def changed_files(
     deletion and an addition; a commit with no usable parent adds all its files.  Merges are
     left out unless ``merges`` is set; ``with_object`` adds the content's object_hash.
     """
-    log = distinct_commits(commit_log).select("repo", "hash", _key("tree_hash").alias("tree_hash"))
-    pairs = stored(first_parent_pairs(log, commit_parents, merges).where(~F.col("new_tree").eqNullSafe(F.col("old_tree"))))
-    # Commits that make the same step from tree to tree are walked once.
-    pairs = pairs.withColumn("root_key", F.xxhash64("new_tree", F.coalesce("old_tree", F.lit(0))))
-    changes = walk_trees(pairs.select("repo", "root_key", "new_tree", "old_tree").distinct(), tree_entries)
+    commits, changes = tree_steps(commit_log, commit_parents, tree_entries, merges)
     columns = ["name", "change"]
     if with_object:
         objects = tree_entries.where("kind = 'blob'").select("repo", _key("object_hash").alias("object"), "object_hash").distinct()
         changes = changes.join(objects, ["repo", "object"])
         columns.append("object_hash")
-    return pairs.select("repo", "commit_hash", "root_key").join(changes, ["repo", "root_key"]).select("repo", "commit_hash", *columns)
+    return commits.join(changes, ["repo", "root_key"]).select("repo", "commit_hash", *columns)
 
 
 def commit_change_counts(commit_log: DataFrame, commit_parents: DataFrame, tree_entries: DataFrame) -> DataFrame:
     """Per non-merge commit: numbers of added, modified and deleted paths (0 when none)."""
-    pairs = first_parent_pairs(commit_log, commit_parents).select("repo", F.col("commit_hash").alias("hash"))
-    changes = changed_files(commit_log, commit_parents, tree_entries)
-    counts = changes.groupBy("repo", F.col("commit_hash").alias("hash")).agg(
+    commits, changes = tree_steps(commit_log, commit_parents, tree_entries)
+    counts = changes.groupBy("repo", "root_key").agg(
         F.count_if(F.col("change") == "added").alias("added"),
         F.count_if(F.col("change") == "modified").alias("modified"),
         F.count_if(F.col("change") == "deleted").alias("deleted"),
     )
-    out = pairs.join(counts, ["repo", "hash"], "left")
-    return out.select("repo", "hash", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("added", "modified", "deleted")])
+    out = commits.join(counts, ["repo", "root_key"], "left")
+    return out.select("repo", F.col("commit_hash").alias("hash"), *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("added", "modified", "deleted")])
 
 
 def file_churn(commit_log: DataFrame, commit_parents: DataFrame, tree_entries: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from collections import Counter
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from faultline.operators import defects, trees
 from tests.conftest import frame
 
@@ -58,3 +60,16 @@ def test_latency_counts_the_first_later_fix(spark):
     ]
     got = defects.fix_latency(frame(spark, log, "commit_log"), frame(spark, notes, "commit_notes")).collect()
     assert [tuple(r) for r in got] == [(REPO, 2, 90.0, 90.0)]
+
+
+def test_commits_that_repeat_a_step_are_all_counted(spark):
+    log, parents, _ = _history(spark, [["lib/a", "lib/b"]] * 5, ["start", "fix it", "work", "fix it", "work"])
+    # The history goes back and forth between two trees made up for the test.
+    log = log.withColumn("tree_hash", F.concat(F.lit("t"), (F.substring("hash", 2, 1).cast("int") % 2).cast("string")))
+    rows = [(REPO, f"t{i}", "lib", "tree", "0", f"l{i}") for i in range(2)]
+    rows += [(REPO, f"l{i}", name, "blob", "0", f"{name}{i}") for i in range(2) for name in "ab"]
+    tables = log, parents, frame(spark, rows, "tree_entries")
+    counts = {r["hash"]: tuple(r)[2:] for r in trees.commit_change_counts(*tables).collect()}
+    assert counts == {"c0": (2, 0, 0)} | {f"c{i}": (0, 2, 0) for i in range(1, 5)}
+    steps, _ = trees.tree_steps(*tables)
+    assert steps.select("root_key").distinct().count() == 3
