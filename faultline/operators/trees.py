@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.formatting import rfc3339_to_utc
-from faultline.operators.history import commit_records, distinct_commits
+from faultline.operators.history import distinct_commits
 from faultline.operators.ranking import top_per_group
 from faultline.session import checkpoint_root, stored
 
@@ -263,15 +263,15 @@ def commit_change_counts(commit_log: DataFrame, commit_parents: DataFrame, tree_
 
 def file_churn(commit_log: DataFrame, commit_parents: DataFrame, tree_entries: DataFrame) -> DataFrame:
     """Per path: commits that added, modified or deleted it, and when it last changed."""
-    changes = changed_files(commit_log, commit_parents, tree_entries)
-    times = commit_records(commit_log).select("repo", F.col("hash").alias("commit_hash"), "commit_timestamp")
-    dated = changes.join(times, ["repo", "commit_hash"])
-    out = dated.groupBy("repo", F.col("name").alias("filename")).agg(
-        F.count(F.lit(1)).alias("commits"),
-        F.count_if(F.col("change") == "added").alias("adds"),
-        F.count_if(F.col("change") == "modified").alias("modifies"),
-        F.count_if(F.col("change") == "deleted").alias("deletes"),
-        F.max("commit_timestamp").alias("last_changed"),
+    commits, changes = tree_steps(commit_log, commit_parents, tree_entries, at=rfc3339_to_utc("committed_at"))
+    steps = commits.groupBy("repo", "root_key").agg(F.count(F.lit(1)).alias("n"), F.max("at").alias("at"))
+    times = {change: F.sum(F.when(F.col("change") == change, F.col("n")).otherwise(0)) for change in ("added", "modified", "deleted")}
+    out = changes.join(steps, ["repo", "root_key"]).groupBy("repo", F.col("name").alias("filename")).agg(
+        F.sum("n").alias("commits"),
+        times["added"].alias("adds"),
+        times["modified"].alias("modifies"),
+        times["deleted"].alias("deletes"),
+        F.max("at").alias("last_changed"),
     )
     return out.select("repo", "filename", "commits", "adds", "modifies", "deletes", "last_changed")
 
