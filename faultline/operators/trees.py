@@ -284,25 +284,29 @@ def co_changed_files(
     Files changed in fewer commits are dropped before pairing.  The ``min_commits`` - 1
     widest commits of a repository are set aside, so that a bulk import is never paired with
     itself: a pair that counts must also occur in another commit.  Pairs come from those
-    others, and the commits set aside are then added to the pairs that they hold.
+    others, and the commits set aside are then added to the pairs that they hold.  Commits that
+    make the same step from tree to tree are paired once and counted together; none of them is
+    set aside.
     """
-    changes = changed_files(commit_log, commit_parents, tree_entries).select("repo", "commit_hash", "name")
-    often = changes.groupBy("repo", "name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_commits)
+    commits, changes = tree_steps(commit_log, commit_parents, tree_entries)
+    steps = commits.groupBy("repo", "root_key").agg(F.count(F.lit(1)).alias("n"))
+    changes = stored(changes.join(steps, ["repo", "root_key"]).select("repo", "root_key", "name", "n"))
+    often = changes.groupBy("repo", "name").agg(F.sum("n").alias("n")).where(F.col("n") >= min_commits)
     kept = stored(changes.join(often.select("repo", "name"), ["repo", "name"], "left_semi"))
-    widths = kept.groupBy("repo", "commit_hash").agg(F.count(F.lit(1)).alias("n"))
-    widest = top_per_group(widths, ["repo"], [F.col("n").desc(), F.col("commit_hash")], min_commits - 1)
-    others = kept.join(widest, ["repo", "commit_hash"], "left_anti")
-    a = others.select("repo", "commit_hash", F.col("name").alias("file_a"))
-    b = others.select("repo", "commit_hash", F.col("name").alias("file_b"))
-    pairs = a.join(b, ["repo", "commit_hash"]).where(F.col("file_a") < F.col("file_b"))
-    pairs = pairs.groupBy("repo", "file_a", "file_b").agg(F.count(F.lit(1)).alias("n"))
+    widths = kept.where("n = 1").groupBy("repo", "root_key").agg(F.count(F.lit(1)).alias("width"))
+    widest = top_per_group(widths, ["repo"], [F.col("width").desc(), F.col("root_key")], min_commits - 1)
+    others = kept.join(widest, ["repo", "root_key"], "left_anti")
+    a = others.select("repo", "root_key", F.col("name").alias("file_a"), "n")
+    b = others.select("repo", "root_key", F.col("name").alias("file_b"))
+    pairs = a.join(b, ["repo", "root_key"]).where(F.col("file_a") < F.col("file_b"))
+    pairs = pairs.groupBy("repo", "file_a", "file_b").agg(F.sum("n").alias("n"))
     # At most min_commits - 1 commits for each file.
-    wide = kept.join(widest, ["repo", "commit_hash"], "left_semi")
-    wide = wide.groupBy("repo", "name").agg(F.collect_list("commit_hash").alias("wide"))
+    wide = kept.join(widest, ["repo", "root_key"], "left_semi")
+    wide = wide.groupBy("repo", "name").agg(F.collect_list("root_key").alias("wide"))
     for side in ("a", "b"):
         held = wide.select("repo", F.col("name").alias(f"file_{side}"), F.col("wide").alias(f"wide_{side}"))
         pairs = pairs.join(held, ["repo", f"file_{side}"], "left")
-    none = F.array().cast("array<string>")
+    none = F.array().cast("array<long>")
     both = F.size(F.array_intersect(F.coalesce("wide_a", none), F.coalesce("wide_b", none)))
     pairs = pairs.select("repo", "file_a", "file_b", (F.col("n") + both).alias("co_commits"))
     return pairs.where(F.col("co_commits") >= min_commits)

@@ -69,6 +69,7 @@ def test_commits_that_repeat_a_step_are_all_counted(spark):
     rows = [(REPO, f"t{i}", "lib", "tree", "0", f"l{i}") for i in range(2)]
     rows += [(REPO, f"l{i}", name, "blob", "0", f"{name}{i}") for i in range(2) for name in "ab"]
     tables = log, parents, frame(spark, rows, "tree_entries")
+    assert [tuple(r)[1:4] for r in trees.co_changed_files(*tables, min_commits=3).collect()] == [("lib/a", "lib/b", 5)]
     churn = {tuple(r)[1:6] for r in trees.file_churn(*tables).collect()}
     assert churn == {("lib/a", 5, 1, 4, 0), ("lib/b", 5, 1, 4, 0)}
     counts = {r["hash"]: tuple(r)[2:] for r in trees.commit_change_counts(*tables).collect()}
