@@ -262,19 +262,24 @@ def files_per_commit(commits: DataFrame, file_paths: DataFrame) -> DataFrame:
     )
 
 
+def _step_counts(commits: DataFrame) -> DataFrame:
+    """Per step from tree to tree, the commits that make it and the fixes among them."""
+    return commits.groupBy("repo", "root_key").agg(
+        F.count_if("is_fix").alias("fixes_count"), F.count(F.lit(1)).alias("all_count")
+    )
+
+
 def bugspots_changed_files(
     commit_log: DataFrame, commit_parents: DataFrame, tree_entries: DataFrame, limit: int = 10
 ) -> DataFrame:
     """Opt-in bugspots: files of a commit are the files it changed, and a fix is
     a whole word (fix, fixes, fixed, close, ..., reverted) of the subject line."""
-    from faultline.operators.history import distinct_commits
-    from faultline.operators.trees import changed_files
+    from faultline.operators.trees import tree_steps
 
-    changes = changed_files(commit_log, commit_parents, tree_entries).select(
-        "repo", F.col("commit_hash").alias("hash"), F.col("name").alias("filename")
+    commits, changes = tree_steps(commit_log, commit_parents, tree_entries, is_fix=M.opt_in_fix("message"))
+    counts = changes.join(_step_counts(commits), ["repo", "root_key"]).groupBy("repo", F.col("name").alias("filename")).agg(
+        F.sum("fixes_count").alias("fixes_count"), F.sum("all_count").alias("all_count")
     )
-    flags = distinct_commits(commit_log).select("repo", "hash", M.opt_in_fix("message").alias("is_fix"))
-    counts = file_counts(changes.join(flags, ["repo", "hash"]), ["is_fix"]).withColumnRenamed("is_fix", "fixes_count")
     scored = counts.where(F.col("fixes_count") >= 1).select(
         "repo", "filename", "fixes_count", "all_count", ratio("fixes_count", "all_count").alias("bug_spot_likelihood")
     )

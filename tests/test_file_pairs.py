@@ -5,7 +5,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from faultline.operators import defects, trees
+from faultline.operators import defects, scoring, trees
 from tests.conftest import frame
 
 REPO = "acme/wide"
@@ -74,5 +74,7 @@ def test_commits_that_repeat_a_step_are_all_counted(spark):
     assert churn == {("lib/a", 5, 1, 4, 0), ("lib/b", 5, 1, 4, 0)}
     counts = {r["hash"]: tuple(r)[2:] for r in trees.commit_change_counts(*tables).collect()}
     assert counts == {"c0": (2, 0, 0)} | {f"c{i}": (0, 2, 0) for i in range(1, 5)}
+    spots = {(r["filename"], r["fixes_count"], r["all_count"]) for r in scoring.bugspots_changed_files(*tables).collect()}
+    assert spots == {("lib/a", 2, 5), ("lib/b", 2, 5)}
     steps, _ = trees.tree_steps(*tables)
     assert steps.select("root_key").distinct().count() == 3
