@@ -293,18 +293,15 @@ def directory_bugspots(commit_log: DataFrame, commit_parents: DataFrame, tree_en
     raised to the folders above, so the rows follow the folders that a commit touches and not
     its files.  Merges are left out; '' is the whole repository.
     """
-    from faultline.operators.history import distinct_commits
-    from faultline.operators.trees import changed_files
+    from faultline.operators.trees import tree_steps
 
+    commits, changes = tree_steps(commit_log, commit_parents, tree_entries, is_fix=M.opt_in_fix("message"))
     names = F.split("name", "/")
-    folders = changed_files(commit_log, commit_parents, tree_entries).select(
-        "repo", F.col("commit_hash").alias("hash"), F.slice(names, 1, F.size(names) - 1).alias("folder")
-    )
+    folders = changes.select("repo", "root_key", F.slice(names, 1, F.size(names) - 1).alias("folder"))
     above = F.transform(F.sequence(F.lit(0), F.size("folder")), lambda depth: F.slice("folder", 1, depth))
-    touched = folders.distinct().select("repo", "hash", F.explode(above).alias("folder")).distinct()
-    flags = distinct_commits(commit_log).select("repo", "hash", M.opt_in_fix("message").alias("is_fix"))
-    counts = touched.join(flags, ["repo", "hash"]).groupBy("repo", "folder").agg(
-        F.count_if("is_fix").alias("fixes_count"), F.count(F.lit(1)).alias("all_count")
+    touched = folders.distinct().select("repo", "root_key", F.explode(above).alias("folder")).distinct()
+    counts = touched.join(_step_counts(commits), ["repo", "root_key"]).groupBy("repo", "folder").agg(
+        F.sum("fixes_count").alias("fixes_count"), F.sum("all_count").alias("all_count")
     )
     return counts.select(
         "repo",

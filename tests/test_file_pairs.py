@@ -76,5 +76,7 @@ def test_commits_that_repeat_a_step_are_all_counted(spark):
     assert counts == {"c0": (2, 0, 0)} | {f"c{i}": (0, 2, 0) for i in range(1, 5)}
     spots = {(r["filename"], r["fixes_count"], r["all_count"]) for r in scoring.bugspots_changed_files(*tables).collect()}
     assert spots == {("lib/a", 2, 5), ("lib/b", 2, 5)}
+    folders = {(r["directory"], r["fixes_count"], r["all_count"]) for r in scoring.directory_bugspots(*tables).collect()}
+    assert folders == {("", 2, 5), ("lib", 2, 5)}
     steps, _ = trees.tree_steps(*tables)
     assert steps.select("root_key").distinct().count() == 3
