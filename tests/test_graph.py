@@ -4,6 +4,9 @@ import random
 from collections import deque
 from datetime import datetime, timedelta
 
+import numpy as np
+import pandas as pd
+
 from faultline.operators import defects, graph, history
 from tests.conftest import frame, sha
 
@@ -153,3 +156,15 @@ def test_commits_ship_in_the_first_release_that_reaches_them(spark):
         want[repo, ref] = (len(new), len(new & fixes))
         shipped |= new
     assert {(r["repo"], r["ref"]): (r["commits"], r["fixes"]) for r in got} == want
+
+
+def test_equal_hashes_of_repositories_walked_together_stay_apart():
+    # Made-up commits: both repositories hold a, b and c, but in opposite order.
+    edges = pd.DataFrame(
+        [("r/1", 0, "c", "b"), ("r/1", 0, "b", "a"), ("r/2", 0, "a", "b"), ("r/2", 0, "b", "c")],
+        columns=["repo", "part", "hash", "parent_hash"],
+    ).assign(block=0, parent_block=0)
+    state = pd.DataFrame([("r/1", 0, 0, "b", 0, True), ("r/2", 0, 0, "a", 5, True)], columns=["repo", "part", "block", "hash", "value", "fresh"])
+    found = graph._spread(edges, state, 1, np.minimum, np.iinfo(np.int64).max)
+    got = set(found[["repo", "hash", "value"]].itertuples(index=False, name=None))
+    assert got == {("r/1", "b", 0), ("r/1", "a", 1), ("r/2", "a", 5), ("r/2", "b", 6), ("r/2", "c", 7)}
